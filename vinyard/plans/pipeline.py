@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinyard import presets as P
+from vinyard.functions import columns as C
 from vinyard.operators import cleaning, listings, registrations
-from vinyard.operators.joins import link_sales
+from vinyard.operators import features as FE
+from vinyard.operators.joins import enrich_by_zip, link_sales
+from vinyard.operators.sampling import stratified_split
 from vinyard.session import table_path
 from vinyard.sources.feed import read_listing_feed
 from vinyard.sources.tables import StageStore
@@ -134,8 +137,79 @@ class SalesPipeline:
             return cleaning.clean_columns(self.flagged().where(F.col("failed_step").isNull()))
         return self.stage("clean_sales", build)
 
+    # -- features --------------------------------------------------------
+    def derived(self) -> DataFrame:
+        return FE.derive_sale_features(self.clean())
+
+    def split_sales(self) -> DataFrame:
+        """Derived sales with a ``split`` column (train / validate / test)."""
+        def build():
+            return stratified_split(self.derived(), "make_model_trim_encode", seed=self.seed)
+        return self.stage("split_sales", build)
+
+    def train_rows(self) -> DataFrame:
+        return self.split_sales().where(F.col("split") == "train")
+
+    def zip_measures(self, df: DataFrame) -> DataFrame:
+        return enrich_by_zip(df, self.table("zip_dim", ["zip", *P.ZIP_FEATURES]), zip_col="zip5")
+
+    def econ(self) -> DataFrame:
+        return self.table("econ_series", ["series_id", "obs_date", "value"])
+
+    def with_indices(self, df: DataFrame) -> DataFrame:
+        return FE.lagged_indices(df, self.econ())
+
+    def model_ready(self) -> DataFrame:
+        """Splits enriched with ZIP and lagged economic data, category keys
+        target-encoded and feature tags reduced to principal components, all
+        fitted on the training split; written partitioned by split."""
+        def build():
+            s = FE.missing_list_flags(self.with_indices(self.zip_measures(self.split_sales())))
+            train = s.where(F.col("split") == "train")
+            encoder = FE.fit_target_encoder(train, P.TARGET_ENCODED_KEYS)
+            opt = FE.fit_tag_pca(train, FE.tag_list("hvf_optional"))
+            both = FE.fit_tag_pca(train, C.union_tags("hvf_standard", "hvf_optional"))
+            s = encoder.transform(s, P.TARGET_ENCODED_KEYS)
+            s = _scores(s, opt, FE.tag_list("hvf_optional"), "hvf_opt_comp_")
+            s = _scores(s, both, C.union_tags("hvf_standard", "hvf_optional"), "hvf_all_comp_")
+            return s
+        return self.stage("model_ready_sales", build, partition_by=["split"])
+
+    def imputed(self) -> DataFrame:
+        """Model-ready splits with missing values filled from training
+        statistics; written partitioned by split."""
+        def build():
+            df = simple_fills(self.model_ready())
+            key = C.composite_key("make", "model", "trim")
+            train = df.where(F.col("split") == "train")
+            modes = FE.fit_group_mode(train, key, "make_model_trim", P.MODE_FILL_COLUMNS)
+            df = modes.transform(df, key).withColumn("_mmt", key)
+            cascade = FE.fit_median_cascade(
+                df.where(F.col("split") == "train"), ["_mmt", *P.MEDIAN_FILL_LEVELS[1:]], P.MEDIAN_FILL_COLUMNS
+            )
+            df = cascade.transform(df).drop("_mmt")
+            medians = FE.fit_global_median(df.where(F.col("split") == "train"), P.ZIP_FEATURES)
+            return medians.transform(df)
+        return self.stage("imputed_sales", build, partition_by=["split"])
+
     def release(self) -> None:
         """Drop cached intermediate rows (written stages stay on disk)."""
         for df in self._stages.values():
             if df.storageLevel.useMemory or df.storageLevel.useDisk:
                 df.unpersist()
+
+
+def _scores(df: DataFrame, model, tags, prefix: str) -> DataFrame:
+    if model is None:
+        for k in range(P.PCA_COMPONENTS):
+            df = df.withColumn(f"{prefix}{k}", F.lit(0.0))
+        return df
+    return model.transform(df, prefix)
+
+
+def simple_fills(df: DataFrame) -> DataFrame:
+    """Drop sales without a ZIP; certified NULL becomes 0 and body subtype
+    NULL the text 'None'."""
+    return df.where(F.col("zip").isNotNull()).withColumn(
+        "is_certified", C.fill_constant("is_certified", 0)
+    ).withColumn("body_subtype", C.fill_constant("body_subtype", "None"))
