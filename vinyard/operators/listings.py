@@ -50,22 +50,35 @@ def ingest_report(feed: DataFrame, ingested: DataFrame) -> DataFrame:
     return before.unionByName(after)
 
 
-def partition_columns(ingested: DataFrame) -> DataFrame:
+def partition_columns(ingested: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The 38 modelling columns plus the UTC status year (unreadable status
-    times count as epoch 0, i.e. 1970)."""
-    return ingested.select(*PARTITION_COLUMNS, C.epoch_year("status_date").alias("status_date_year"))
+    times count as epoch 0, i.e. 1970), and any ``extra`` columns."""
+    return ingested.select(*PARTITION_COLUMNS, C.epoch_year("status_date").alias("status_date_year"), *extra)
 
 
-def current_listings(
+def current_candidates(
     partitioned: DataFrame, states=tuple(LISTING_STATES), years=tuple(LISTING_YEARS)
 ) -> DataFrame:
-    """Every row at the latest numeric status time of its (state, VIN), ties
-    and repeats kept, for the given states and years. The state and year
-    filters are on partition columns and prune directories."""
+    """Rows that may be current: the given states and years, a VIN and a
+    readable, non-zero status time. The state and year filters are on
+    partition columns and prune directories."""
     rows = partitioned.where(F.col("state").isin(list(states)) & F.col("status_date_year").isin(list(years)))
     seconds = C.epoch_seconds("status_date")
-    rows = rows.where(seconds.isNotNull() & (seconds != 0))
-    return latest_with_ties(rows, ["state", "vin"], seconds)
+    return rows.where(F.col("vin").isNotNull() & seconds.isNotNull() & (seconds != 0))
+
+
+def latest_listings(rows: DataFrame) -> DataFrame:
+    """Every row at the latest numeric status time of its (state, VIN), ties
+    and repeats kept."""
+    return latest_with_ties(rows, ["state", "vin"], C.epoch_seconds("status_date"))
+
+
+def current_listings(
+    partitioned: DataFrame, states=tuple(LISTING_STATES), years=tuple(LISTING_YEARS)
+) -> DataFrame:
+    """Every row at the latest numeric status time of its (state, VIN), ties
+    and repeats kept, for the given states and years."""
+    return latest_listings(current_candidates(partitioned, states, years))
 
 
 def structured_listings(current: DataFrame) -> DataFrame:

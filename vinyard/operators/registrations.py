@@ -72,7 +72,7 @@ def stack_sources(dfs: list[DataFrame]) -> DataFrame:
     return out
 
 
-def latest_registration(stacked: DataFrame) -> DataFrame:
+def latest_registration(stacked: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One registration per (state, VIN): the latest date, dated rows first;
     ties go to the highest price, then mileage, then the smallest remaining
     columns, NULLs last."""
@@ -85,7 +85,7 @@ def latest_registration(stacked: DataFrame) -> DataFrame:
         F.col("mvr_odometer_brand").asc_nulls_last(),
         F.col("mvr_salvage").asc_nulls_last(),
     ]
-    return latest_per_key(stacked, ["mvr_state", "vin"], order).select(*REGISTRATION_COLUMNS)
+    return latest_per_key(stacked, ["mvr_state", "vin"], order).select(*REGISTRATION_COLUMNS, *extra)
 
 
 def harmonize_registrations(tx: DataFrame, oh: DataFrame, tn: DataFrame) -> DataFrame:
