@@ -210,12 +210,13 @@ def fit_quantile_boost(
 ) -> QuantileBoostModel:
     """Boost ``rounds`` trees on a prepared frame holding ``_x`` and the target.
 
-    Leaf quantiles come from a mergeable sketch per leaf, so a leaf holding
-    most rows costs no extra memory. The working frame is checkpointed every
+    The starting value and the leaf quantiles come from mergeable sketches,
+    so neither the whole target nor a leaf holding most rows is gathered in
+    one task. The working frame is checkpointed every
     ``checkpoint_every`` rounds to keep the lineage short.
     """
     work = data.select("_x", F.col(target).cast("double").alias("_y"))
-    base_row = work.agg(F.percentile("_y", alpha).alias("q")).first()
+    base_row = work.agg(F.percentile_approx("_y", alpha, 10000).alias("q")).first()
     base = float(base_row["q"]) if base_row and base_row["q"] is not None else 0.0
     work = work.withColumn("_f", F.lit(base))
     trees, leaf_values = [], []
