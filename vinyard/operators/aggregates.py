@@ -26,10 +26,15 @@ def table_counts(df: DataFrame, predicates: dict[str, Column] | None = None, by:
 
 def match_rates(listing_rows: DataFrame, registration_rows: DataFrame, linked_rows: DataFrame) -> DataFrame:
     """Linked rows relative to each side, to two places; can exceed 1."""
-    a = listing_rows.agg(F.count(F.lit(1)).alias("listing_rows"))
-    b = registration_rows.agg(F.count(F.lit(1)).alias("registration_rows"))
-    c = linked_rows.agg(F.count(F.lit(1)).alias("linked_rows"))
-    out = a.crossJoin(b).crossJoin(c)
+    sides = (
+        listing_rows.select(F.lit(0).alias("_side"))
+        .unionByName(registration_rows.select(F.lit(1).alias("_side")))
+        .unionByName(linked_rows.select(F.lit(2).alias("_side")))
+    )
+    out = sides.agg(*[
+        F.count_if(F.col("_side") == i).alias(name)
+        for i, name in enumerate(["listing_rows", "registration_rows", "linked_rows"])
+    ])
     return out.select(
         "listing_rows", "registration_rows", "linked_rows",
         round_half_even(F.try_divide(F.col("linked_rows").cast("double"), F.col("listing_rows")), 2).alias("listing_match_rate"),
@@ -131,10 +136,15 @@ def resample_monthly(series: DataFrame, date_col: str = "obs_date", value_col: s
 def histogram(df: DataFrame, col: str, bins: int = 100, by: Sequence[str] | None = None) -> DataFrame:
     """Equal-width bin counts over each group's own [min, max]; the maximum
     falls in the last bin, and a constant group puts every row in bin 1."""
-    by = list(by or [])
+    groups = list(by or [])
     data = df.where(F.col(col).isNotNull())
-    ranges = data.groupBy(*by).agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-    joined = data.join(F.broadcast(ranges), by, "inner") if by else data.crossJoin(ranges)
+    if not groups:
+        data = data.withColumn("_all", F.lit(0))
+    keys = groups or ["_all"]
+    # One range row per group: as many rows as groups, joined on the group key.
+    ranges = data.groupBy(*keys).agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
+    joined = data.join(ranges, keys, "inner")
+    by = groups
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     bin_ = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col(col) - F.col("_lo")) / width) + 1, F.lit(bins))

@@ -11,7 +11,7 @@ sizes and rules 20-21.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinyard.functions import columns as C
@@ -88,6 +88,14 @@ def completeness_rules(lo: Column, hi: Column) -> list[tuple[int, Column]]:
     ]
 
 
+def mileage_bounds(rows: DataFrame, trim: tuple[float, float] = P.MILEAGE_TRIM) -> tuple[float | None, float | None]:
+    """Exact interpolated mileage percentiles of ``rows`` (two numbers)."""
+    lo_p, hi_p = trim
+    row = rows.agg(F.expr(f"percentile(mvr_mileage, array({lo_p}, {hi_p}))").alias("b")).first()
+    b = row["b"] if row else None
+    return (b[0], b[1]) if b else (None, None)
+
+
 def flag_cleaning_steps(
     linked: DataFrame,
     similarity: DataFrame,
@@ -101,12 +109,9 @@ def flag_cleaning_steps(
     df = df.withColumn("_wave1", first_failing_rule(verification_rules() + listing_rules()))
 
     lo_p, hi_p = mileage_trim
-    bounds = df.where(F.col("_wave1").isNull()).agg(
-        F.expr(f"percentile(mvr_mileage, array({lo_p}, {hi_p}))").alias("_b")
-    ).select(F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    df = df.crossJoin(F.broadcast(bounds))
-    wave2 = first_failing_rule(completeness_rules(F.col("_lo"), F.col("_hi")))
-    df = df.withColumn("_wave2", F.coalesce(F.col("_wave1"), wave2)).drop("_lo", "_hi")
+    lo, hi = mileage_bounds(df.where(F.col("_wave1").isNull()), mileage_trim)
+    wave2 = first_failing_rule(completeness_rules(F.lit(lo), F.lit(hi)))
+    df = df.withColumn("_wave2", F.coalesce(F.col("_wave1"), wave2))
 
     sizes = df.where(F.col("_wave2").isNull()).groupBy(*GROUP_KEY).agg(F.count(F.lit(1)).alias("_group_rows"))
     df = df.join(sizes, GROUP_KEY, "left")
@@ -141,17 +146,12 @@ def funnel_report(flagged: DataFrame, steps: int = 21) -> DataFrame:
     counts = flagged.groupBy(F.coalesce(F.col("failed_step"), F.lit(-1)).alias("step")).agg(
         F.count(F.lit(1)).alias("removed")
     )
-    total = counts.agg(F.sum("removed").alias("total"))
-    grid = spark.range(0, steps + 1).select(F.col("id").cast("int").alias("step"))
-    from pyspark.sql import Window
-
+    grid = spark.range(0, steps + 1).select(F.col("id").cast("int").alias("step"), F.lit(0).cast("long").alias("removed"))
+    # At most steps + 2 rows from here on (step -1 holds the rows that pass).
+    per_step = grid.unionByName(counts.select(F.col("step").cast("int"), F.col("removed").cast("long")))
+    per_step = per_step.groupBy("step").agg(F.sum("removed").alias("removed"))
+    per_step = per_step.withColumn("total", F.sum("removed").over(Window.partitionBy()))
     running = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    out = (
-        grid.join(counts.where(F.col("step") >= 1), "step", "left")
-        .crossJoin(total)
-        .select("step", F.coalesce("removed", F.lit(0)).cast("long").alias("removed"),
-                F.coalesce("total", F.lit(0)).cast("long").alias("total"))
-    )
-    return out.select(
+    return per_step.where(F.col("step") >= 0).select(
         "step", "removed", (F.col("total") - F.sum("removed").over(running)).alias("remaining")
     ).orderBy("step")

@@ -203,12 +203,14 @@ class GlobalMedianModel:
         stack = ", ".join(f"'{c}', `{c}`" for c in cols)
         return self.medians.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, median)")
 
+    def values(self) -> dict:
+        """The fitted medians (one number per column)."""
+        row = self.medians.first()
+        return row.asDict() if row else {c: None for c in self.medians.columns}
+
     def transform(self, df: DataFrame) -> DataFrame:
-        m = self.medians.select(*[F.col(c).alias(f"_gm_{c}") for c in self.medians.columns])
-        out = df.crossJoin(F.broadcast(m))
-        for c in self.medians.columns:
-            out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_gm_{c}")))
-        return out.drop(*[f"_gm_{c}" for c in self.medians.columns])
+        values = self.values()
+        return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast("double")) for c, v in values.items()})
 
 
 def fit_global_median(train: DataFrame, columns: Sequence[str]) -> GlobalMedianModel:

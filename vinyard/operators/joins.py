@@ -24,7 +24,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     """Join on ``keys`` treating NULL as equal to NULL; keeps one copy of the keys."""
     keys = list(keys)
     if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+        raise ValueError("null_safe_join needs at least one key column")
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
     cond = None
