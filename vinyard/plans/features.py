@@ -133,3 +133,18 @@ def simple_fills(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraction of NULLs in every cleaned-sales column."""
     return A.missing_profile(SalesPipeline(spark, tables_dir).clean(), only_missing=False)
+
+
+# Reference SQL (DuckDB, over the input tables as views): monthly means of
+# the weekly gas price over every month of the series span.
+MONTHLY_GAS_PRICE_SQL = """
+WITH gas AS (SELECT obs_date, value FROM econ_series WHERE series_id = 'GASREGW'),
+span AS (SELECT date_trunc('month', min(obs_date)) AS lo, date_trunc('month', max(obs_date)) AS hi FROM gas),
+months AS (
+    SELECT CAST(m AS DATE) AS month FROM span, generate_series(span.lo, span.hi, INTERVAL 1 MONTH) AS t(m)
+    WHERE span.lo IS NOT NULL
+)
+SELECT months.month, avg(gas.value) AS gas_price, CAST(count(gas.value) AS BIGINT) AS weeks
+FROM months LEFT JOIN gas ON CAST(date_trunc('month', gas.obs_date) AS DATE) = months.month
+GROUP BY months.month
+"""
