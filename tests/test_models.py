@@ -96,3 +96,40 @@ def test_exact_sample_size(spark):
     sample = exact_sample(df, 0.001, seed=3)
     rows = [r[0] for r in sample.collect()]
     assert len(rows) == 12 and len(set(rows)) == 12
+
+
+def test_regression_report_example(spark):
+    df = spark.createDataFrame([(100.0, 110.0), (200.0, 200.0), (300.0, 270.0), (None, 5.0)],
+                               "actual double, predicted double")
+    got = tuple(EV.regression_metrics(df).first())
+    assert got == (0.95, 6.7, 66.7, 33.3, 13.33, 18.26, 30.0, -10.0, 6.67)
+
+
+def test_linear_model_recovers_planted_coefficients(spark):
+    # Made-up rows whose Box-Cox price is exactly linear in two features.
+    rng = np.random.default_rng(2)
+    lam = 0.5
+    rows = []
+    for _ in range(500):
+        a, b = float(rng.uniform(0, 50)), float(rng.uniform(0, 20))
+        z = 150.0 + 3.0 * a - 2.5 * b + float(rng.normal(0, 0.01))
+        rows.append((a, b, (1 + lam * z) ** (1 / lam)))
+    df = spark.createDataFrame(rows, "a double, b double, price double")
+    model = M.fit_linear(df, ["a", "b"], "price", lam)
+    coef = model.coefficients()
+    assert coef["a"] == pytest.approx(3.0, rel=0.01)
+    assert coef["b"] == pytest.approx(-2.5, rel=0.01)
+    assert coef["intercept"] == pytest.approx(150.0, rel=0.01)
+
+
+def test_boosted_model_reloads_and_scores_unseen_categories(spark, sales, tmp_path):
+    model = M.fit_boosted(sales, ["miles", "age"], ["brand"], "price", None, 10, 3, 0.3)
+    path = str(tmp_path / "boosted")
+    model.save(path)
+    again = M.BoostedPriceModel.load(path)
+    probe = spark.createDataFrame([(50000.0, 20.0, "a"), (50000.0, 20.0, "never-seen"), (1000.0, 5.0, None)],
+                                  "miles double, age double, brand string")
+    first = [r["p"] for r in model.predict(probe, "p").collect()]
+    second = [r["p"] for r in again.predict(probe, "p").collect()]
+    assert first == second and len(first) == 3
+    assert all(math.isfinite(v) for v in first)
