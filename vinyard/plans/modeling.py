@@ -234,7 +234,7 @@ def price_model_grid_search(spark: SparkSession, tables_dir: str, settings: Mode
                             m.settings.grid, m.settings.folds)
     scored = [r for r in results if r[4] is not None]
     best = min(scored, key=lambda r: (r[4], r[:4])) if scored else None
-    rows = [(float(lr), int(it), int(d), float(b), rmse, r == best) for r in results for lr, it, d, b, rmse in [r]]
+    rows = [(float(r[0]), int(r[1]), int(r[2]), float(r[3]), r[4], r == best) for r in results]
     table = spark.createDataFrame(rows, schema)
     if best is not None:
         lr, it, depth, bag, _ = best
