@@ -93,7 +93,13 @@ class SalesPipeline:
 
     def partitioned(self) -> DataFrame:
         def build():
-            return listings.partition_columns(self.ingested())
+            # Reuse the written ingest table when this pipeline made it;
+            # otherwise parse the feed directly, which reads only the columns
+            # kept here and skips writing the full ingest table.
+            source = self._stages.get("ingested_listings")
+            if source is None:
+                source = listings.ingest_listings(self.feed())
+            return listings.partition_columns(source)
         return self.stage("partitioned_listings", build, partition_by=["state", "status_date_year"])
 
     def _current_rows(self) -> DataFrame:
