@@ -9,7 +9,7 @@ from vinyard.functions import columns as C
 from vinyard.operators import aggregates as A
 from vinyard.operators.filters import day_gap
 from vinyard.operators.joins import attach_text
-from vinyard.plans.listings import CURRENT_LISTING_KEYS_SQL
+from vinyard.plans.listings import CURRENT_LISTING_KEYS_SQL, CURRENT_LISTING_TEXT_SQL, CURRENT_LISTINGS_SQL
 from vinyard.plans.pipeline import SalesPipeline
 from vinyard.plans.registrations import HARMONIZED_REGISTRATIONS_SQL
 from vinyard import presets as P
@@ -105,3 +105,13 @@ SELECT mvr_state, CAST(count(*) AS BIGINT) AS linked_rows,
              - TRY_CAST(status_date AS BIGINT)) / 86400.0)) <= 365, true)) AS BIGINT) AS days_agree
 FROM ({LINKED_SALES_KEYS_SQL}) GROUP BY mvr_state
 """
+
+LINK_SALES_SQL = f"""
+SELECT l.*, r.* EXCLUDE (vin)
+FROM ({CURRENT_LISTINGS_SQL}) l JOIN ({HARMONIZED_REGISTRATIONS_SQL}) r ON l.vin = r.vin
+"""
+
+ATTACH_LISTING_TEXT_SQL = f"""
+SELECT t.vin, t.status_date, t.seller_comments, t.listed_options
+FROM ({LINK_SALES_SQL}) s JOIN ({CURRENT_LISTING_TEXT_SQL}) t ON s.vin = t.vin AND s.status_date = t.status_date
+"""
