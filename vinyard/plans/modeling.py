@@ -68,8 +68,14 @@ class PriceModels:
         return self._frames
 
     def has_training_rows(self) -> bool:
+        """Whether the training split has a positive price. Checked on the
+        cleaned sales first, so an empty cleaning result skips building the
+        feature tables."""
         if "has_rows" not in self._cache:
-            self._cache["has_rows"] = not self.frames()["train"].where(F.col(P.TARGET) > 0).isEmpty()
+            self._cache["has_rows"] = (
+                not self.p.clean().isEmpty()
+                and not self.frames()["train"].where(F.col(P.TARGET) > 0).isEmpty()
+            )
         return self._cache["has_rows"]
 
     # -- fits ---------------------------------------------------------------
