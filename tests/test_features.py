@@ -107,3 +107,21 @@ def test_lagged_indices_do_not_carry_forward(spark):
     assert got["2021-02"]["used_car_price_index"] == 140.0
     assert got["2021-02"]["gas_price_index"] == pytest.approx(2.5)
     assert got["2021-03"]["used_car_price_index"] is None and got["2021-03"]["gas_price_index"] is None
+
+
+def test_derived_columns_follow_their_formulas(spark):
+    from vinyard.functions import columns as C
+    rows = [(1.0, 4, 20, 30, "75201-1234"), (150.0, 4, None, 30, "7520"), (5.0, 0, 10, 10, None), (10.5, 7, 31, 27, "")]
+    df = spark.createDataFrame(rows, "m double, a int, city int, hwy int, zip string")
+    got = df.select(C.rate_per_period("m", "a").alias("r"), C.weighted_blend(["city", "hwy"], [0.55, 0.45]).alias("mpg"),
+                    C.zip_prefix("zip").alias("z")).collect()
+
+    def rint(x):
+        return float(round(x))
+
+    assert got[0]["r"] == rint(10 * 1.0 / 4) / 10 == 0.2
+    assert got[1]["r"] == rint(10 * 150.0 / 4) / 10
+    assert got[2]["r"] is None
+    assert got[3]["r"] == rint(10 * 10.5 / 7) / 10
+    assert got[0]["mpg"] == pytest.approx(0.55 * 20 + 0.45 * 30) and got[1]["mpg"] is None
+    assert [r["z"] for r in got] == ["75201", "7520", None, ""]

@@ -203,8 +203,9 @@ def calendar_parts(date) -> tuple[Column, Column]:
 
 
 def rate_per_period(amount, periods) -> Column:
-    """``amount / periods`` to one decimal, half to even; NULL for 0 periods."""
-    return F.rint(F.try_divide(_col(amount).cast("double"), _col(periods)) * 10) / 10
+    """``rint(10 * amount / periods) / 10``: one decimal, half to even; NULL
+    for 0 periods."""
+    return F.rint(F.try_divide(F.lit(10.0) * _col(amount).cast("double"), _col(periods))) / 10
 
 
 def weighted_blend(cols, weights) -> Column:
