@@ -133,3 +133,12 @@ def test_boosted_model_reloads_and_scores_unseen_categories(spark, sales, tmp_pa
     second = [r["p"] for r in again.predict(probe, "p").collect()]
     assert first == second and len(first) == 3
     assert all(math.isfinite(v) for v in first)
+
+
+def test_grid_search_scores_every_setting(spark, sales):
+    grid = [(0.3, 5, 2, 0.0), (0.3, 10, 2, 0.0), (0.3, 10, 3, 1.0)]
+    results = M.grid_search(sales.drop("fold"), ["miles", "age"], ["brand"], "price", grid, folds=3, parallelism=3)
+    assert [r[:4] for r in results] == grid
+    rmse = {r[:4]: r[4] for r in results}
+    assert all(v is not None and v > 0 and math.isfinite(v) for v in rmse.values())
+    assert rmse[(0.3, 10, 2, 0.0)] < rmse[(0.3, 5, 2, 0.0)]

@@ -10,6 +10,7 @@ import itertools
 import json
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -267,6 +268,7 @@ def parameter_grid(learning_rates=P.GRID_LEARNING_RATES, iterations=P.GRID_ITERA
 def grid_search(
     train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], target: str,
     grid: Sequence[tuple[float, int, int, float]], folds: int = P.GRID_FOLDS, seed: int = P.SPLIT_SEED,
+    parallelism: int = 4,
 ) -> list[tuple[float, int, int, float, float | None]]:
     """Mean RMSE over ``folds`` folds for every (learning rate, iterations,
     depth, bagging) setting.
@@ -274,7 +276,9 @@ def grid_search(
     Settings that differ only in the number of iterations share one fit:
     boosting is sequential, so the model with fewer trees is a prefix of the
     longest one, and its held-out error is read from the per-iteration error
-    curve instead of refitting.
+    curve instead of refitting. Up to ``parallelism`` fits are submitted at
+    once, as Spark ML's cross-validator does, so the small jobs of several
+    fits share the executors.
     """
     fold_col = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in train.columns]), F.lit(folds))
     data = categorical_text(train.withColumn("_fold", fold_col), categorical)
@@ -282,21 +286,26 @@ def grid_search(
     by_tree: dict[tuple[float, int, float], list[int]] = {}
     for lr, it, depth, bag in grid:
         by_tree.setdefault((lr, depth, bag), []).append(it)
+
+    def fold_errors(task: tuple[tuple[float, int, float], int]) -> list[tuple[tuple, float]]:
+        (lr, depth, bag), k = task
+        its = by_tree[(lr, depth, bag)]
+        fit_rows = data.where(F.col("_fold") != k)
+        held = data.where(F.col("_fold") == k)
+        model = fit_boosted(fit_rows.drop("_fold"), numeric, categorical, target, None, max(its), depth, lr,
+                            bagging_to_subsampling(bag), seed, bins)
+        prepared = PipelineModel(model.pipeline.stages[:-1]).transform(held)
+        if prepared.isEmpty():
+            return []
+        curve = model.gbt.evaluateEachIteration(prepared, "squared")
+        return [((lr, it, depth, bag), curve[min(it, len(curve)) - 1] ** 0.5) for it in its]
+
+    tasks = [(setting, k) for setting in by_tree for k in range(folds)]
     errors: dict[tuple[float, int, int, float], list[float]] = {}
-    for (lr, depth, bag), its in by_tree.items():
-        longest = max(its)
-        for k in range(folds):
-            fit_rows = data.where(F.col("_fold") != k)
-            held = data.where(F.col("_fold") == k)
-            model = fit_boosted(fit_rows.drop("_fold"), numeric, categorical, target, None, longest, depth, lr,
-                                bagging_to_subsampling(bag), seed, bins)
-            prepared = PipelineModel(model.pipeline.stages[:-1]).transform(held)
-            if prepared.isEmpty():
-                continue
-            curve = model.gbt.evaluateEachIteration(prepared, "squared")
-            for it in its:
-                mse = curve[min(it, len(curve)) - 1]
-                errors.setdefault((lr, it, depth, bag), []).append(mse ** 0.5)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for result in pool.map(fold_errors, tasks):
+            for key, rmse in result:
+                errors.setdefault(key, []).append(rmse)
     out = []
     for lr, it, depth, bag in grid:
         vals = errors.get((lr, it, depth, bag), [])
