@@ -50,3 +50,13 @@ def test_quantile_predictions_are_ordered_on_average(models):
     shares = EV.underbid_report(scored, "actual", QUANTILE_COLUMNS).collect()
     values = [r["underbid_share"] for r in shares]
     assert values[0] > values[-1]
+
+
+
+def test_ablation_report_has_the_four_variants(models):
+    from vinyard.plans.modeling import ablation_metrics
+    rows = {r["variant"]: r for r in ablation_metrics(models).collect()}
+    assert set(rows) == {"full", "no_target_encoding", "no_external", "no_tags"}
+    for r in rows.values():
+        assert r["pct_under"] + r["pct_over"] == 100.0
+        assert r["rmse"] >= r["mae"]

@@ -315,19 +315,23 @@ def grid_search(
 
 # -- persistence helpers ---------------------------------------------------------
 
-def _write_json(path: str, obj: dict) -> None:
+def _session():
+    """The active session; threads that fit models concurrently have none of
+    their own and use the application's session."""
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.getActiveSession()
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+
+
+def _write_json(path: str, obj: dict) -> None:
+    spark = _session()
     spark.createDataFrame([(json.dumps(obj),)], "meta string").coalesce(1).write.mode("overwrite").text(
         os.path.join(path, "meta")
     )
 
 
 def _read_json(path: str) -> dict:
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
+    spark = _session()
     return json.loads(spark.read.text(os.path.join(path, "meta")).first()["value"])
 
 

@@ -11,6 +11,7 @@ declared schema.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,16 +93,23 @@ class PriceModels:
             self._cache["linear"] = model
         return self._cache["linear"]
 
-    def boosted(self, numeric=None) -> M.BoostedPriceModel:
-        key = "boosted" if numeric is None else "boosted:" + ",".join(numeric)
-        if key not in self._cache:
+    def boosted(self) -> M.BoostedPriceModel:
+        if "boosted" not in self._cache:
             s, f = self.settings, self.frames()
-            model = M.fit_boosted(f["train"], numeric or P.BOOSTED_NUMERIC, P.BOOSTED_CATEGORICAL, P.TARGET,
+            model = M.fit_boosted(f["train"], P.BOOSTED_NUMERIC, P.BOOSTED_CATEGORICAL, P.TARGET,
                                   f["validate"], s.boosted_iterations, s.boosted_depth, s.boosted_learning_rate)
-            if numeric is None:
-                model.save(self.path("boosted"))
-            self._cache[key] = model
-        return self._cache[key]
+            model.save(self.path("boosted"))
+            self._cache["boosted"] = model
+        return self._cache["boosted"]
+
+    def fit_boosted_variant(self, numeric: list[str] | None) -> M.BoostedPriceModel:
+        """The boosted model on the given numeric features (all when None);
+        only the full model is cached and saved."""
+        if numeric is None:
+            return self.boosted()
+        s, f = self.settings, self.frames()
+        return M.fit_boosted(f["train"], numeric, P.BOOSTED_CATEGORICAL, P.TARGET, f["validate"],
+                             s.boosted_iterations, s.boosted_depth, s.boosted_learning_rate)
 
     def quantile_models(self) -> tuple:
         if "quantiles" not in self._cache:
@@ -110,12 +118,18 @@ class PriceModels:
             prep.write().overwrite().save(self.path("quantile_features"))
             data = prep.transform(M.categorical_text(train, P.BOOSTED_CATEGORICAL)).select("_x", P.TARGET).cache()
             bins = max(32, M.max_categories(train, P.BOOSTED_CATEGORICAL))
-            fitted = {}
-            for alpha, name in QUANTILE_COLUMNS.items():
+
+            def fit(item: tuple[float, str]) -> tuple[str, M.QuantileBoostModel]:
+                alpha, name = item
                 model = M.fit_quantile_boost(data, P.TARGET, alpha, s.quantile_rounds, s.quantile_depth,
                                              s.quantile_learning_rate, bins=bins)
                 M.save_quantile_model(model, self.path(name))
-                fitted[name] = model
+                return name, model
+
+            # The five fits are independent; submitting them together lets
+            # their many small jobs share the executors.
+            with ThreadPoolExecutor(max_workers=len(QUANTILE_COLUMNS)) as pool:
+                fitted = dict(pool.map(fit, QUANTILE_COLUMNS.items()))
             data.unpersist()
             self._cache["quantiles"] = (prep, fitted)
         return self._cache["quantiles"]
@@ -250,16 +264,18 @@ def price_model_grid_search(spark: SparkSession, tables_dir: str, settings: Mode
     return m.p.store.save("grid_search_results", table)
 
 
-def feature_ablation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validation metrics of the boosted model with all features and without
-    target encoding, external data or tag features."""
-    m = _models(spark, tables_dir)
+def ablation_metrics(m: PriceModels) -> DataFrame:
+    """Validation metrics of the boosted model with all features and of its
+    refits without target encoding, external data or tag features."""
     if not m.has_training_rows():
-        return spark.createDataFrame([], f"variant string, {METRIC_SCHEMA}")
+        return m.spark.createDataFrame([], f"variant string, {METRIC_SCHEMA}")
+    variants = {variant: [c for c in P.BOOSTED_NUMERIC if c not in removed] if removed else None
+                for variant, removed in P.ABLATIONS.items()}
+    # Independent refits, submitted together so they share the executors.
+    with ThreadPoolExecutor(max_workers=len(variants)) as pool:
+        models = dict(zip(variants, pool.map(m.fit_boosted_variant, variants.values())))
     parts = []
-    for variant, removed in P.ABLATIONS.items():
-        numeric = [c for c in P.BOOSTED_NUMERIC if c not in removed]
-        model = m.boosted(None if not removed else numeric)
+    for variant, model in models.items():
         pred = model.predict(m.frames()["validate"], "predicted").select(
             F.col(P.TARGET).cast("double").alias("actual"), "predicted"
         )
@@ -270,6 +286,12 @@ def feature_ablation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def feature_ablation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation metrics of the boosted model with all features and without
+    target encoding, external data or tag features."""
+    return ablation_metrics(_models(spark, tables_dir))
+
+
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 15 most important features of the boosted model (shares of 100)."""
     m = _models(spark, tables_dir)
