@@ -60,3 +60,12 @@ def test_ablation_report_has_the_four_variants(models):
     for r in rows.values():
         assert r["pct_under"] + r["pct_over"] == 100.0
         assert r["rmse"] >= r["mae"]
+
+
+def test_grid_search_marks_one_best_setting(models):
+    from vinyard.plans.modeling import grid_search_results
+    rows = grid_search_results(models).collect()
+    assert len(rows) == len(models.settings.grid)
+    assert sum(r["best"] for r in rows) == 1
+    best = [r for r in rows if r["best"]][0]
+    assert best["cv_rmse"] == min(r["cv_rmse"] for r in rows)

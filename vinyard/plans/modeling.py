@@ -243,19 +243,21 @@ def quantile_price_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def price_model_grid_search(spark: SparkSession, tables_dir: str, settings: ModelSettings | None = None) -> DataFrame:
-    """Cross-validated RMSE of every boosted-tree setting; the best setting
-    is refitted on the training split and saved with the results."""
-    m = _models(spark, tables_dir, settings)
-    schema = "learning_rate double, iterations int, depth int, bagging double, cv_rmse double, best boolean"
+GRID_SCHEMA = "learning_rate double, iterations int, depth int, bagging double, cv_rmse double, best boolean"
+
+
+def grid_search_results(m: PriceModels) -> DataFrame:
+    """Cross-validated RMSE of every boosted-tree setting of ``m.settings``;
+    the best setting is refitted on the training split and saved, and the
+    results are written."""
     if not m.has_training_rows():
-        return spark.createDataFrame([], schema)
+        return m.spark.createDataFrame([], GRID_SCHEMA)
     results = M.grid_search(m.frames()["train"], P.BOOSTED_NUMERIC, P.BOOSTED_CATEGORICAL, P.TARGET,
                             m.settings.grid, m.settings.folds)
     scored = [r for r in results if r[4] is not None]
     best = min(scored, key=lambda r: (r[4], r[:4])) if scored else None
     rows = [(float(r[0]), int(r[1]), int(r[2]), float(r[3]), r[4], r == best) for r in results]
-    table = spark.createDataFrame(rows, schema)
+    table = m.spark.createDataFrame(rows, GRID_SCHEMA)
     if best is not None:
         lr, it, depth, bag, _ = best
         refit = M.fit_boosted(m.frames()["train"], P.BOOSTED_NUMERIC, P.BOOSTED_CATEGORICAL, P.TARGET, None,
@@ -264,6 +266,12 @@ def price_model_grid_search(spark: SparkSession, tables_dir: str, settings: Mode
     return m.p.store.save("grid_search_results", table)
 
 
+def price_model_grid_search(spark: SparkSession, tables_dir: str, settings: ModelSettings | None = None) -> DataFrame:
+    """Cross-validated RMSE of every boosted-tree setting; the best setting
+    is refitted on the training split and saved with the results."""
+    return grid_search_results(_models(spark, tables_dir, settings))
+
+
 def ablation_metrics(m: PriceModels) -> DataFrame:
     """Validation metrics of the boosted model with all features and of its
     refits without target encoding, external data or tag features."""
@@ -321,9 +329,9 @@ def train_price_models(spark: SparkSession, tables_dir: str, settings: ModelSett
         ("boosted", m.path("boosted"), ""),
         *[(name, m.path(name), f"alpha={alpha}") for alpha, name in QUANTILE_COLUMNS.items()],
     ]
-    grid = price_model_grid_search(spark, tables_dir, m.settings)
-    rows.append(("grid_search", "", f"settings={grid.count()}"))
-    ablations = feature_ablation_report(spark, tables_dir)
+    grid = grid_search_results(m)
+    rows.append(("grid_search", m.path("grid_best"), f"settings={grid.count()}"))
+    ablations = ablation_metrics(m)
     rows.append(("ablations", "", f"variants={ablations.count()}"))
     return spark.createDataFrame(rows, schema)
 
