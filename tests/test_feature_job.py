@@ -64,3 +64,12 @@ def test_imputation_fills_gaps_and_keeps_observed_values(pipeline):
         seen = Counter(r[0] for r in before.select(c).collect() if r[0] is not None)
         after = Counter(r[0] for r in imputed.select(c).collect())
         assert all(after[v] >= k for v, k in seen.items()), c
+
+
+def test_imputed_profile_shows_no_gaps_in_filled_columns(pipeline):
+    from vinyard.operators import aggregates as A
+    imputed = pipeline.imputed()
+    profile = {r["column_name"]: r["fraction"] for r in
+               A.missing_profile(imputed.where(F.col("split") == "train").drop("split"), only_missing=False).collect()}
+    for c in P.MODE_FILL_COLUMNS + P.MEDIAN_FILL_COLUMNS + P.ZIP_FEATURES:
+        assert profile[c] == 0.0

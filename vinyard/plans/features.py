@@ -135,6 +135,21 @@ def sales_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.missing_profile(SalesPipeline(spark, tables_dir).clean(), only_missing=False)
 
 
+def imputed_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraction of NULLs in every column of the imputed model splits, per
+    split: the check that filling left no gaps in the model features."""
+    imputed = SalesPipeline(spark, tables_dir).imputed()
+    parts = [
+        A.missing_profile(imputed.where(F.col("split") == name).drop("split"), only_missing=False)
+        .select(F.lit(name).alias("split"), "*")
+        for name in ("train", "validate", "test")
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 # Reference SQL (DuckDB, over the input tables as views): monthly means of
 # the weekly gas price over every month of the series span.
 MONTHLY_GAS_PRICE_SQL = """
