@@ -51,3 +51,36 @@ def test_global_median_fill(spark):
     assert model.values() == {"x": pytest.approx(3.0)}
     rows = [r[0] for r in model.transform(spark.createDataFrame([(None,), (7.0,)], "x double")).collect()]
     assert rows == [3.0, 7.0]
+
+
+def test_box_summary_matches_numpy(spark):
+    rng = np.random.default_rng(4)
+    a = np.concatenate([rng.normal(50, 5, 200), [5.0, 120.0, 130.0]])
+    b = rng.integers(1, 9, 203).astype(float)
+    rows = [(float(x), float(y) if i % 7 else None) for i, (x, y) in enumerate(zip(a, b))]
+    df = spark.createDataFrame(rows, "a double, b double")
+    got = {r["column_name"]: r for r in A.box_summary(df, ["a", "b"]).collect()}
+    for name, values in (("a", a), ("b", np.array([y for _, y in rows if y is not None]))):
+        q1, med, q3 = np.percentile(values, [25, 50, 75])
+        iqr = q3 - q1
+        lo, hi = q1 - 1.5 * iqr, q3 + 1.5 * iqr
+        r = got[name]
+        assert (r["q1"], r["median"], r["q3"]) == pytest.approx((q1, med, q3))
+        assert r["whisker_low"] == values[values >= lo].min() and r["whisker_high"] == values[values <= hi].max()
+        assert r["outliers"] == int(((values < lo) | (values > hi)).sum()) and r["values"] == len(values)
+
+
+def test_correlations_match_numpy_pairwise_complete(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(0, 1, 100)
+    y = 2 * x + rng.normal(0, 0.5, 100)
+    rows = [(float(p), float(q) if i % 5 else None, 3.0) for i, (p, q) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "price double, y double, const double")
+    ranked = {r["column_name"]: r for r in A.target_correlations(df, "price", ["y", "const"]).collect()}
+    keep = [i for i in range(100) if i % 5]
+    assert ranked["y"]["r"] == pytest.approx(np.corrcoef(x[keep], y[keep])[0, 1])
+    assert ranked["y"]["pairs"] == len(keep) and ranked["y"]["passes_screen"]
+    assert ranked["const"]["r"] is None and not ranked["const"]["passes_screen"]
+    matrix = {(r["column_a"], r["column_b"]): r for r in A.correlation_matrix(df, ["price", "y", "const"]).collect()}
+    assert set(matrix) == {("y", "price"), ("const", "price"), ("const", "y")}
+    assert matrix[("y", "price")]["r"] == pytest.approx(ranked["y"]["r"])
