@@ -365,10 +365,10 @@ def sample_predictions(spark: SparkSession, tables_dir: str, fraction: float = 0
     return exact_sample(pairs, fraction, seed=P.SPLIT_SEED)
 
 
-def price_model_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Metrics of the linear and boosted models on validation and test; the
-    spread and underbid reports and a prediction sample are written too."""
-    m = _models(spark, tables_dir)
+def model_reports(m: PriceModels) -> dict[str, DataFrame]:
+    """Metrics of the linear and boosted models on validation and test, and
+    the spread, underbid and prediction-sample reports of the validation
+    split, each written."""
     parts = []
     for split in ("validate", "test"):
         scored = m.scored(split)
@@ -379,7 +379,17 @@ def price_model_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     validate = m.scored("validate")
-    m.p.store.save("quantile_spread", EV.quantile_spread(validate))
-    m.p.store.save("underbid_report", EV.underbid_report(validate, "actual", QUANTILE_COLUMNS))
-    m.p.store.save("prediction_sample", exact_sample(validate.select("actual", F.col("boosted").alias("predicted")), 0.001))
-    return out
+    pairs = validate.select("actual", F.col("boosted").alias("predicted"))
+    store = m.p.store
+    return {
+        "model_metrics": store.save("model_metrics", out),
+        "quantile_spread": store.save("quantile_spread", EV.quantile_spread(validate)),
+        "underbid_report": store.save("underbid_report", EV.underbid_report(validate, "actual", QUANTILE_COLUMNS)),
+        "prediction_sample": store.save("prediction_sample", exact_sample(pairs, 0.001, seed=P.SPLIT_SEED)),
+    }
+
+
+def price_model_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics of the linear and boosted models on validation and test; the
+    spread and underbid reports and a prediction sample are written too."""
+    return model_reports(_models(spark, tables_dir))["model_metrics"]

@@ -75,6 +75,10 @@ class SalesPipeline:
             self._stages[name] = df
         return self._stages[name]
 
+    def written_stages(self) -> dict[str, DataFrame]:
+        """The stages this pipeline has written so far, by name."""
+        return {name: df for name, df in self._stages.items() if not name.startswith("_")}
+
     def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
         df = self.spark.read.parquet(table_path(self.tables_dir, name))
         return df.select(*columns) if columns else df

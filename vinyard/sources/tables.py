@@ -69,9 +69,13 @@ class StageStore:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
+        """``root`` is used as given (a rerun replaces its tables); without
+        it a fresh folder is made under ``spark.checkpoint.dir``."""
         self.spark = spark
-        base = root or require_checkpoint_root(spark)
-        self.root = f"{base.rstrip('/')}/vinyard-{uuid.uuid4().hex[:12]}"
+        if root:
+            self.root = root.rstrip("/")
+        else:
+            self.root = f"{require_checkpoint_root(spark).rstrip('/')}/vinyard-{uuid.uuid4().hex[:12]}"
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
