@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,3 +53,8 @@ def score_distinct_pairs(df: DataFrame, a: str, b: str, out: str = "similarity")
     """
     pairs = df.select(a, b).where(F.col(a).isNotNull() & F.col(b).isNotNull()).distinct()
     return pairs.withColumn(out, similarity(a, b))
+
+
+# Ship this module's functions with the UDF itself, so Python workers can run
+# it without the package installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
