@@ -148,3 +148,20 @@ def test_make_word_rule_and_fallbacks(spark):
 
 def test_inventory_matches_sql(spark, sf001):
     assert_same_rows(dealers.dealer_active_inventory(spark, sf001), sf001, dealers.DEALER_ACTIVE_INVENTORY_SQL)
+
+
+def test_lot_name_and_lot_zip_rules(spark):
+    rows = [
+        # Rule 1: two rows name the lot "Lot Two"; dealer 2 is that seller.
+        _listing("D", "1", "Lot One", 1, car_seller_name="Lot Two"),
+        _listing("D", "2", "Lot Two", 1, car_seller_name="Lot Two"),
+        _listing("D", "1", "Lot One", 1, car_seller_name="Lot One"),
+        # Rule 1 undecided (names tie), rules 2-5 undecided; rule 6: only
+        # dealer 4 sits at the ZIP named on most rows.
+        _listing("E", "3", "Three", 1, make="Kia", car_seller_name="Three", zip="75001", car_zip="75002"),
+        _listing("E", "4", "Four", 1, make="Kia", car_seller_name="Four", zip="75002", car_zip="75002"),
+    ]
+    got = _spark_attribution(spark.createDataFrame(rows, SCHEMA))
+    assert got["D"] == ("2", 1)
+    assert got["E"] == ("4", 6)
+    assert got == python_attribution([dict(zip(COLUMNS, r)) for r in rows])
