@@ -1,8 +1,8 @@
 """Exact Jaccard join of documents on sets of word shingles.
 
-Two sets that link differ in few shingles. Each set is cut into so many parts,
-by ranges of shingle hashes, that linked sets must agree in a whole part; the
-part's place and content are a key of the index. Sets under one key, directly
+Two sets that link agree in so many shingles that they must share one of their
+first few, in any order common to all sets. The index lists hold these first
+shingles, rarest first, so most sets meet no other. Sets in one list, directly
 or through others, form a family, and no link leaves a family.
 
 Inside a family the sets are indexed by shingle, in order of size, and a set's
@@ -17,15 +17,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vinyard.llm.components import connected_components
 from vinyard.llm.corpus import corpus_table, keep, mix, shingle_hashes, word_hashes
 from vinyard.sources.tables import StageStore
 
-#: Parts beyond those that differences can spoil; so many empty ones are no keys.
-SPARE_PARTS = 2
+#: Shingles whose frequency is counted, as a multiple of those that a set has
+#: to show. They are chosen by hash and come first in the common order.
+COUNTED = 1.5
 
 
 def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
@@ -35,42 +36,13 @@ def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
     return [np.unique(shingle_hashes(words[a:b], min(size, b - a))) if b > a else words[:0] for a, b in zip(firsts, firsts[1:])]
 
 
-class PartKeys:
-    """Keys under which every two sets with Jaccard similarity of at least
-    ``percent`` / 100 meet."""
-
-    def __init__(self, percent: int):
-        self.percent = percent
-        #: Smallest size of each size class; linked sets are in the same or in neighbouring classes.
-        self.classes = [1]
-
-    def _class_of(self, n: int) -> int:
-        while self.classes[-1] <= n * 100 // self.percent + 1:
-            last = self.classes[-1]
-            self.classes.append(max(last + 1, last * 100 // self.percent + 1))
-        return int(np.searchsorted(self.classes, n, side="right")) - 1
-
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """Keys for the set's own class, as the larger set of a pair, and for
-        the next class, as the smaller one."""
-        own = self._class_of(len(shingles))
-        sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(shingles + np.uint64(1)))])
-        out = []
-        for c in (own, own + 1):
-            while len(self.classes) < c + 2:
-                last = self.classes[-1]
-                self.classes.append(max(last + 1, last * 100 // self.percent + 1))
-            largest = self.classes[c + 1] - 1
-            # Sets of a and b shingles link if they differ in (a + b) (1 - t) / (1 + t) at most.
-            parts = 2 * largest * (100 - self.percent) // (100 + self.percent) + 1 + SPARE_PARTS
-            bounds = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
-            cuts = np.concatenate([[0], np.searchsorted(shingles, bounds), [len(shingles)]])
-            content = sums[cuts[1:]] - sums[cuts[:-1]]
-            empty = cuts[1:] == cuts[:-1]
-            place = np.arange(parts, dtype=np.uint64) + np.uint64(c << 32)
-            keys = mix(content ^ mix(place + np.uint64(1)))
-            out.append(keys if empty.sum() > SPARE_PARTS else keys[~empty])
-        return np.concatenate(out)
+def first_shingles(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The set's counted shingles, the others that are surely among its first
+    ones, and how many are first: sets that link share one of those."""
+    n = len(shingles)
+    first = n + (-percent * n) // 100 + 1
+    counted = mix(shingles) < np.uint64(int(min(1.0, COUNTED * (1 - percent / 100)) * (2**64 - 1)))
+    return shingles[counted], shingles[~counted][:max(0, first - int(counted.sum()))], first
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -138,22 +110,32 @@ def linked_documents(docs: DataFrame, store: StageStore, percent: int = 90, size
     docs = docs.select(F.col("doc_id").cast("long"), "text")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = PartKeys(percent)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
                 sets = shingle_sets(rows["text"].to_pylist(), size)
                 ids = [int(mix(mix(s).sum(keepdims=True) + np.uint64(len(s)))[0] >> np.uint64(1)) if len(s) else None for s in sets]
-                keys = [parts.keys(s).view(np.int64) if len(s) else [] for s in sets]
+                counted, others, first = zip(*(first_shingles(s, percent) for s in sets))
                 yield pa.RecordBatch.from_arrays([
-                    rows["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()),
-                    pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_id", "keys"])
-
-    sets = keep(store, "sets", docs.mapInArrow(index, "doc_id long, n_shingles long, set_id long, keys array<long>"))
-    keyed = sets.select("set_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).filter("first < last")
-    meet = keyed.join(shared.select("key", "first"), "key").filter("set_id != first").select(
-        F.col("set_id").alias("a"), F.col("first").alias("b"))
+                    rows["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()), pa.array(first, pa.int32()),
+                    pa.array([s.view(np.int64) for s in counted], pa.list_(pa.int64())),
+                    pa.array([s.view(np.int64) for s in others], pa.list_(pa.int64())),
+                ], names=["doc_id", "n_shingles", "set_id", "first", "counted", "others"])
+
+    sets = keep(store, "sets", docs.mapInArrow(
+        index, "doc_id long, n_shingles long, set_id long, first int, counted array<long>, others array<long>"))
+    distinct = sets.filter("set_id is not null").dropDuplicates(["set_id"])
+    counted = distinct.select("set_id", F.explode("counted").alias("shingle"))
+    common = counted.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
+    # Shingles of one set alone come first in the order and lead to no other set.
+    rank = Window.partitionBy("set_id").orderBy("n", "shingle")
+    shown = counted.join(common, "shingle").withColumns({
+        "rank": F.row_number().over(rank), "shared": F.count("*").over(Window.partitionBy("set_id"))})
+    need = sets.filter("set_id is not null").select("set_id", "first", F.size("counted").alias("size")).distinct()
+    listed = shown.join(need, "set_id").filter(F.col("rank") + F.col("size") - F.col("shared") <= F.col("first")).select("set_id", "shingle")
+    listed = keep(store, "listed", listed.union(distinct.select("set_id", F.explode("others"))))
+    lists = listed.groupBy("shingle").agg(F.min("set_id").alias("b"), F.max("set_id").alias("last")).filter("b < last")
+    meet = listed.join(lists, "shingle").select(F.col("set_id").alias("a"), "b")
     families = connected_components(meet, store, "families").select(F.col("node").alias("set_id"), F.col("root").alias("family"))
     # One document stands for all with the same set.
     chosen = sets.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(families, "set_id")
@@ -183,7 +165,7 @@ def linked_documents(docs: DataFrame, store: StageStore, percent: int = 90, size
 
     groups = keep(store, "groups", texts.repartition("family").sortWithinPartitions("family").mapInArrow(
         link, "set_id long, group long"))
-    placed = sets.drop("keys").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+    placed = sets.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     smallest = placed.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "group", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
