@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 _WS = r"^\s+|\s+$"
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+JSON_LIST_TEXT = r"^\s*\[[\s\S]*\]\s*$"
+# 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 HVF_ITEM = T.StructType([
@@ -64,14 +67,14 @@ def merge_delimited(a, b, sep: str = "|") -> Column:
 
 def json_object_list_ok(c) -> Column:
     """True when the text is a JSON list whose items are all objects."""
-    c = _col(c)
-    parsed = F.from_json(c, T.ArrayType(HVF_ITEM))
-    return (
-        c.isNotNull()
-        & F.ltrim(c).startswith("[")
-        & parsed.isNotNull()
-        & ~F.exists(parsed, lambda x: x.isNull())
-    )
+    return _json_objects(_col(c)).isNotNull()
+
+
+def _json_objects(c: Column) -> Column:
+    """The items of a JSON list of objects, else NULL. The text is parsed once:
+    the lambda's argument stands for the parsed list."""
+    parsed = F.array(F.when(c.rlike(JSON_LIST_TEXT), F.from_json(c, T.ArrayType(HVF_ITEM))))
+    return F.transform(parsed, lambda items: F.when(~F.exists(items, lambda x: x.isNull()), items))[0]
 
 
 def parse_feature_json(c) -> Column:
@@ -80,15 +83,13 @@ def parse_feature_json(c) -> Column:
     List order and repeats are kept; other types are ignored. NULL, empty or
     malformed JSON gives two empty lists.
     """
-    c = _col(c)
-    items = F.when(json_object_list_ok(c), F.from_json(c, T.ArrayType(HVF_ITEM))).otherwise(
-        F.array().cast(T.ArrayType(HVF_ITEM))
-    )
+    items = F.coalesce(_json_objects(_col(c)), F.array().cast(T.ArrayType(HVF_ITEM)))
 
-    def of_type(name: str) -> Column:
+    def of_type(items: Column, name: str) -> Column:
         return F.transform(F.filter(items, lambda x: x["type"] == name), lambda x: x["description"])
 
-    return F.struct(of_type("Standard").alias("standard"), of_type("Optional").alias("optional"))
+    return F.transform(F.array(items), lambda x: F.struct(
+        of_type(x, "Standard").alias("standard"), of_type(x, "Optional").alias("optional")))[0]
 
 
 def unnest_features(c) -> tuple[Column, Column]:
@@ -111,9 +112,11 @@ def union_tags(a, b) -> Column:
 
 
 def epoch_seconds(c) -> Column:
-    """Epoch-seconds text as a long; NULL unless the text is an integer."""
+    """Epoch-seconds text as a long; NULL unless the text is an integer that
+    lies in the years 1 to 9999 (times in micro- or nanoseconds do not)."""
     c = _col(c)
-    return F.when(c.rlike(INTEGER_TEXT), F.trim(c).try_cast("long"))
+    seconds = F.when(c.rlike(INTEGER_TEXT), F.trim(c).try_cast("long"))
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)
 
 
 def from_epoch(c) -> Column:

@@ -180,8 +180,12 @@ def box_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.max(F.when(F.col("v") <= F.col("_hi"), F.col("v"))).alias("whisker_high"),
         F.count_if((F.col("v") < F.col("_lo")) | (F.col("v") > F.col("_hi"))).alias("outliers"),
     )
-    return quart.join(whiskers, "column_name").select(
-        "column_name", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high", "outliers", "values"
+    found = quart.join(whiskers, "column_name")
+    # A column without values has a row too.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(found, "column_name", "left").select(
+        "column_name", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high",
+        F.coalesce("outliers", F.lit(0)).alias("outliers"), F.coalesce("values", F.lit(0)).alias("values"),
     )
 
 
@@ -236,7 +240,7 @@ def tag_vocabulary(df: DataFrame, standard: str = "hvf_standard", optional: str
     tagged = df.select(
         F.explode(F.array_union(std, opt)).alias("tag"),
         std.alias("_s"), opt.alias("_o"),
-    )
+    ).where(F.col("tag").isNotNull())
     return tagged.groupBy("tag").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.array_contains("_s", F.col("tag"))).alias("standard_rows"),

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from vinyard.functions import columns as C
 from vinyard.functions.similarity import score_distinct_pairs
 from vinyard.operators.filters import day_gap, first_failing_rule, mileage_gap_too_large
-from vinyard.operators.joins import bounded_broadcast
 from vinyard import presets as P
 
 GROUP_KEY = ["make", "model", "trim"]
@@ -103,7 +102,7 @@ def flag_cleaning_steps(
     mileage_trim: tuple[float, float] = P.MILEAGE_TRIM,
 ) -> DataFrame:
     """Linked sales with ``make_similarity``, ``age_months`` and ``failed_step``."""
-    sim = bounded_broadcast(similarity.select("make", "mvr_make", F.col("similarity").alias("make_similarity")))
+    sim = similarity.select("make", "mvr_make", F.col("similarity").alias("make_similarity"))
     df = linked.join(sim, ["make", "mvr_make"], "left").select(*linked.columns, "make_similarity")
     df = df.withColumn("age_months", C.age_in_months("mvr_purchase_date", "mvr_model_year"))
     df = df.withColumn("_wave1", first_failing_rule(verification_rules() + listing_rules()))

@@ -221,7 +221,8 @@ def fit_global_median(train: DataFrame, columns: Sequence[str]) -> GlobalMedianM
 # -- feature tags --------------------------------------------------------------
 
 def tag_list(c) -> Column:
-    return F.coalesce(F.col(c) if isinstance(c, str) else c, _empty_tags())
+    """A list of tags; a missing list is empty, and a missing tag is none."""
+    return F.filter(F.coalesce(F.col(c) if isinstance(c, str) else c, _empty_tags()), lambda t: t.isNotNull())
 
 
 @dataclass
@@ -286,7 +287,7 @@ def fit_tag_pca(train: DataFrame, tag_expr: Column, k: int = P.PCA_COMPONENTS) -
     decomposition. Each component's largest-magnitude loading is made
     positive so results are reproducible.
     """
-    rows = train.select(F.array_distinct(tag_expr).alias("_tags")).where(F.size("_tags") > 0)
+    rows = train.select(F.array_distinct(tag_list(tag_expr)).alias("_tags")).where(F.size("_tags") > 0)
     vocab = [r["tag"] for r in rows.select(F.explode("_tags").alias("tag")).distinct().orderBy("tag").collect()]
     if len(vocab) < 1:
         return None

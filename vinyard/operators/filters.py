@@ -63,7 +63,7 @@ def mileage_gap_too_large(miles: Column, reference: Column, max_diff: float) ->
 
 def day_gap(purchase_date: Column, status_seconds: Column) -> Column:
     """Signed gap in whole days (floored) from listing to purchase."""
-    purchase_seconds = F.unix_seconds(F.to_timestamp(purchase_date))
+    purchase_seconds = F.unix_date(purchase_date).cast("long") * 86400  # midnight UTC
     return F.floor((purchase_seconds - status_seconds) / F.lit(86400))
 
 

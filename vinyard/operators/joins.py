@@ -7,19 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side table broadcast without further thought: US ZIP codes number
-# about 42,000 and a monthly series table a few hundred rows.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after checking that it holds at most
-    ``max_rows`` rows; larger tables are left to the planner (sort-merge, or
-    a broadcast AQE chooses from runtime sizes)."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating NULL as equal to NULL; keeps one copy of the keys."""
     keys = list(keys)
@@ -52,20 +39,8 @@ def attach_text(sales: DataFrame, text: DataFrame, keys: Sequence[str] = ("vin",
 
 
 def enrich_by_zip(df: DataFrame, zip_dim: DataFrame, zip_col: str = "zip5", dim_key: str = "zip") -> DataFrame:
-    """Left-join ZIP measures; an unknown ZIP gives NULL measures. The ZIP
-    table is a bounded dimension and is broadcast after a size check."""
+    """Left-join ZIP measures; an unknown ZIP gives NULL measures. Adaptive
+    execution broadcasts the ZIP table when it is small at run time."""
     dim = zip_dim.withColumnRenamed(dim_key, "_dim_zip")
-    dim = bounded_broadcast(dim)
     out = df.join(dim, df[zip_col] == dim["_dim_zip"], "left").drop("_dim_zip")
     return out
-
-
-def restrict_to_split(side: DataFrame, split_rows: DataFrame, key: str = "row_id") -> DataFrame:
-    """Keep side-table rows whose key belongs to the split."""
-    return side.join(split_rows.select(key), on=key, how="left_semi")
-
-
-def attach_components(df: DataFrame, components: DataFrame, key: str = "row_id") -> DataFrame:
-    """Left-join component columns on ``key`` and fill gaps with 0."""
-    cols = [c for c in components.columns if c != key]
-    return df.join(components, on=key, how="left").fillna(0, subset=cols)

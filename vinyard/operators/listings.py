@@ -50,6 +50,17 @@ def ingest_report(feed: DataFrame, ingested: DataFrame) -> DataFrame:
     return before.unionByName(after)
 
 
+#: The state as delivered, kept in the partitioned table's files: a folder name
+#: cannot hold an empty string.
+STATE_TEXT = "state_text"
+
+
+def original_states(partitioned: DataFrame) -> DataFrame:
+    """The partitioned listings with the states as delivered."""
+    columns = [c for c in partitioned.columns if c != STATE_TEXT]
+    return partitioned.withColumn("state", F.col(STATE_TEXT)).select(*columns)
+
+
 def partition_columns(ingested: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The 38 modelling columns plus the UTC status year (unreadable status
     times count as epoch 0, i.e. 1970), and any ``extra`` columns."""

@@ -161,7 +161,8 @@ def fit_boosted(
         stepSize=learning_rate, subsamplingRate=subsampling, seed=seed, maxBins=bins, lossType="squared",
     )
     if validate is not None:
-        params["validationIndicatorCol"] = "_is_val"
+        # Stop only when a round no longer improves, not when it improves slowly.
+        params.update(validationIndicatorCol="_is_val", validationTol=0.0)
     gbt = GBTRegressor(**params).fit(data)
     return BoostedPriceModel(PipelineModel([*prep.stages, gbt]), list(numeric), list(categorical))
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinyard.functions.columns import seeded_hash
-from vinyard.operators.joins import bounded_broadcast, null_safe_join
+from vinyard.operators.joins import null_safe_join
 
 # Rows one task ranks at most when positions inside a group are needed.
 ROWS_PER_TASK = 2_000_000
@@ -29,11 +29,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int | None = None) -> DataF
     return out.limit(k) if k is not None else out
 
 
-def shuffle_rows(df: DataFrame, seed: int = 42) -> DataFrame:
-    """A seeded permutation of all rows."""
-    return df.orderBy(_row_hash(df, seed))
-
-
 def sample_rows(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, for a small fixed
     ``n``: each task keeps its ``n`` smallest hashes and these are merged."""
@@ -50,7 +45,8 @@ def rank_within_groups(
     """Add ``_rank`` (1..n, a seeded pseudo-random order inside each group)
     and ``_group_rows`` (n) without ever sorting a whole group in one task.
 
-    Each group is cut into ``ceil(n / rows_per_task)`` salted slices. Slice
+    Each group is cut into ``ceil(n / rows_per_task)`` slices by ranges of the
+    hash, so a row's rank does not depend on how many slices there are. Slice
     sizes come from a partial aggregate; a running sum over that small table
     gives each slice its offset, and rows are numbered inside their slice.
     A group holding a third of all rows is therefore ranked by many tasks.
@@ -63,12 +59,13 @@ def rank_within_groups(
     sizes = work.groupBy(*groups).agg(F.count(F.lit(1)).alias("_group_rows")).withColumn(
         "_salts", F.greatest(F.lit(1), F.ceil(F.col("_group_rows") / F.lit(rows_per_task))).cast("long")
     )
-    work = null_safe_join(work, bounded_broadcast(sizes), groups)
-    work = work.withColumn("_salt", F.pmod(F.col("_h"), F.col("_salts")))
+    work = null_safe_join(work, sizes, groups)
+    work = work.withColumn("_salt", F.least(
+        F.floor((F.col("_h").cast("double") / 2.0**64 + 0.5) * F.col("_salts")), F.col("_salts") - 1))
     slices = work.groupBy(*groups, "_salt").agg(F.count(F.lit(1)).alias("_slice_rows"))
     before = Window.partitionBy(*groups).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("_offset", F.coalesce(F.sum("_slice_rows").over(before), F.lit(0))).drop("_slice_rows")
-    work = null_safe_join(work, bounded_broadcast(slices), groups + ["_salt"])
+    work = null_safe_join(work, slices, groups + ["_salt"])
     inside = Window.partitionBy(*groups, "_salt").orderBy("_h")
     ranked = work.withColumn("_rank", F.col("_offset") + F.row_number().over(inside))
     drop = ["_h", "_salts", "_salt", "_offset"] + (["_g"] if "_g" in groups else [])

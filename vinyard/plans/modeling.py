@@ -179,7 +179,7 @@ def _models(spark: SparkSession, tables_dir: str, settings: ModelSettings | None
 def box_cox_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximum-likelihood Box-Cox exponent of training sale prices."""
     fit = fit_box_cox(SalesPipeline(spark, tables_dir).train_rows(), P.TARGET)
-    rows = [(float(fit.lam), fit.log_likelihood, int(fit.rows))] if fit.rows else []
+    rows = [(float(fit.lam), fit.log_likelihood, int(fit.rows)) if fit.rows else (None, None, 0)]
     return spark.createDataFrame(rows, "lambda double, log_likelihood double, rows bigint")
 
 

@@ -103,12 +103,12 @@ class SalesPipeline:
             source = self._stages.get("ingested_listings")
             if source is None:
                 source = listings.ingest_listings(self.feed())
-            return listings.partition_columns(source)
+            return listings.partition_columns(source).withColumn(listings.STATE_TEXT, F.col("state"))
         return self.stage("partitioned_listings", build, partition_by=["state", "status_date_year"])
 
     def _current_rows(self) -> DataFrame:
         def build():
-            rows = listings.current_listings(self.partitioned())
+            rows = listings.current_listings(self.partitioned().drop(listings.STATE_TEXT))
             return rows.persist(StorageLevel.MEMORY_AND_DISK)
         return self.stage("_current_rows", build, save=False)
 
