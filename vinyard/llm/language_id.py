@@ -32,8 +32,10 @@ WORD_BYTES = 32
 #: Labelled documents of each language that the model is fitted on, at most.
 FIT_DOCUMENTS = 2_000
 FIT_ROUNDS = 4
+#: Words whose segmentations are summed together.
+BATCH_WORDS = 10_000
 #: Scored words kept per worker process before the cache starts afresh.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 
 #: ASCII letters lowered, every other ASCII character a space, other bytes kept.
 _LETTERS = bytes(b if b > 127 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
@@ -80,7 +82,7 @@ class Lattice:
                 at = np.minimum(np.searchsorted(pieces, value), len(pieces) - 1)
                 rows = np.flatnonzero(pieces[at] == value)
                 if len(rows):
-                    self.arcs.append((start, end, rows, at[rows]))
+                    self.arcs.append((start, end, rows.astype(np.int32), at[rows].astype(np.int32)))
 
     def forward(self, chances: np.ndarray) -> np.ndarray:
         """Summed probability of every way to reach each place; chances: piece x language."""
@@ -114,10 +116,11 @@ class Lattice:
 def fit_language(texts: list[str], pieces: np.ndarray, rounds: int = FIT_ROUNDS) -> np.ndarray:
     """Piece probabilities of one language."""
     words = Counter(w for t in texts for w in words_of(t))
-    lattice, counts = Lattice(list(words), pieces), np.array(list(words.values()), dtype=float)
+    parts = [(Lattice(list(words)[i:i + BATCH_WORDS], pieces), np.array(list(words.values())[i:i + BATCH_WORDS], dtype=float))
+             for i in range(0, len(words), BATCH_WORDS)]
     chances = np.full(len(pieces), 1 / len(pieces))
     for _ in range(rounds):
-        used = lattice.expected(chances, counts) + 0.1 if len(words) else np.ones(len(pieces))
+        used = sum((lattice.expected(chances, counts) for lattice, counts in parts), np.full(len(pieces), 0.1))
         chances = used / used.sum()
     return chances
 
@@ -146,15 +149,15 @@ class LanguageScorer:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         if len(self.known) > CACHED_WORDS:
             self.known, self.scores = {}, self.scores[:0]
-        split = [words_of(t) if has_letter(t) else [] for t in texts]
+        split = [words_of(t) if self.languages and has_letter(t) else [] for t in texts]
         new = [w for w in set().union(*split) if w not in self.known]
-        for i in range(0, len(new), 20_000):
-            part = new[i:i + 20_000]
+        for i in range(0, len(new), BATCH_WORDS):
+            part = new[i:i + BATCH_WORDS]
             self.known.update(zip(part, range(len(self.known), len(self.known) + len(part))))
             self.scores = np.concatenate([self.scores, Lattice(part, self.pieces).log_chances(self.chances).astype(np.float32)])
         labels, scores = [], np.zeros(len(texts))
         for k, words in enumerate(split):
-            if not words or not self.languages:
+            if not words:
                 labels.append(UNKNOWN)
                 continue
             total = self.scores[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))].sum(0, dtype=float)

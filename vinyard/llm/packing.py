@@ -118,7 +118,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen, enc = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64), encoder(tokenizer)
-        for batch in batches:
+        for batch in (b.slice(i, 200) for b in batches for i in range(0, b.num_rows, 200)):
             out: list[tuple] = []
             for doc, ids in zip(batch["doc_id"].to_pylist(), enc.encode(batch["text"].to_pylist())):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
