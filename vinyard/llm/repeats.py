@@ -30,7 +30,7 @@ from vinyard.sources.tables import StageStore
 LENGTH = 400
 GRAM = 8
 #: Bytes of segments that one suffix array covers (a little more for the last group).
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_000_000
 #: Different segments that may meet in one task; the strings of larger groups
 #: are dealt out one by one, by their own hash.
 MOST_SEGMENTS = 20_000
@@ -139,7 +139,7 @@ def find_repeats(docs: DataFrame, store: StageStore, length: int = LENGTH, most_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "text_key", "start", "starts", "anchor", "core", "content"]
         digest = xxhash.xxh3_64_intdigest
-        for batch in batches:
+        for batch in (b.slice(i, 200) for b in batches for i in range(0, b.num_rows, 200)):
             out: list[list] = [[] for _ in names]
             for doc, text, key in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "text_key"))):
                 text = text.encode()
