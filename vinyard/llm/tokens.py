@@ -18,7 +18,7 @@ from struct import pack
 import numpy as np
 
 #: Words kept per worker process before the cache starts afresh.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
 #: Longer words are encoded each time, so that odd texts cannot fill the cache.
 CACHED_WORD_CHARS = 48
 
