@@ -36,6 +36,15 @@ def test_scores_cover_the_split_and_reload(models):
     assert sorted(r["p"] for r in fitted) == pytest.approx(sorted(r["boosted"] for r in rows))
 
 
+def test_saved_models_score_without_any_fit(models, monkeypatch):
+    from vinyard.operators import models as M
+    models.train_all()
+    for fit in ("fit_linear", "fit_boosted", "fit_quantile_boost", "fit_feature_prep"):
+        monkeypatch.delattr(M, fit)
+    later = PriceModels(models.p, saved=models.p.store.path("models"))
+    assert sorted(map(tuple, later.score().collect())) == sorted(map(tuple, models.scored("validate").collect()))
+
+
 def test_models_beat_the_training_mean(models):
     scored = models.scored("validate")
     mean = models.frames()["train"].agg(F.avg("mvr_price")).first()[0]

@@ -4,7 +4,7 @@ evaluation in jobs that Spark expresses natively."""
 from __future__ import annotations
 
 from vinyard.operators import listings as L
-from vinyard.plans import dealers, text
+from vinyard.plans import cleaning, dealers, text
 from vinyard.plans.pipeline import SalesPipeline
 
 
@@ -18,6 +18,13 @@ def test_current_listings_prunes_partitions(spark, sf001):
     assert "PartitionFilters: [" in plan and "status_date_year" in plan and "WindowGroupLimit" in plan
 
 
+def test_sales_report_reads_only_its_columns(spark, sf001):
+    plan = _plan(cleaning.verified_sales_by_state_make(spark, sf001))
+    assert "listing_feed.parquet" in plan
+    for column in ("seller_comments", "high_value_features", "options", "vinyard-"):
+        assert column not in plan
+
+
 def test_lemmatize_broadcasts_the_lexicon(spark, sf001):
     plan = _plan(text.lemmatize_comments(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan

@@ -10,8 +10,9 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vinyard.plans.listings import ingest_listing_feed
 from vinyard.sources.feed import read_gzip_csv, read_typed_csv
-from vinyard.sources.tables import StageStore, read_partitions, write_partitioned
+from vinyard.sources.tables import StageStore, read_matching, read_partitions, write_partitioned
 
 SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("price", T.IntegerType()),
@@ -39,6 +40,30 @@ def test_typed_csv_quotes_and_multiline(spark):
     assert rows == [("1", 100, 'He said "clean", one owner'), ("2", None, "plain"), ("3", 300, "two\nlines")]
 
 
+def test_csv_feed_with_more_columns_gives_the_same_listings(spark, sf001):
+    """Gzipped CSV files, with columns that the feed's schema lacks, and in another order."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed = spark.read.parquet(f"{sf001}/listing_feed.parquet").where("id is not null").orderBy("id").limit(200)
+    # In these files an empty text is a missing one, and a line is a record.
+    feed = feed.select(*[F.when(F.col(c) != "", F.regexp_replace(c, r"[\r\n]", " ")).alias(c) if t == "string" else F.col(c)
+                         for c, t in feed.dtypes])
+    feed.write.parquet(f"{folder}/feed.parquet")
+    wider = feed.select("heading", F.lit("x").alias("more_info"), *[c for c in reversed(feed.columns) if c != "heading"])
+    wider.repartition(3).write.option("header", True).option("escape", '"').option("compression", "gzip").option(
+        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{folder}/feed_csv")
+    want = ingest_listing_feed(spark, folder, f"{folder}/feed.parquet")
+    got = ingest_listing_feed(spark, folder, f"{folder}/feed_csv/part-*.csv.gz")
+    assert got.schema == want.schema and want.count() == 200
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_matching_files_are_one_table(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, n in (("a/listings_1", 2), ("b/listings_2", 3), ("b/other", 5)):
+        spark.range(n).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    assert read_matching(spark, folder, "*.parquet").count() == 10
+
+
 def test_gzip_csv_is_read_directly(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     text = CSV.replace('"two\nlines"', "flat")

@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import PCA, CountVectorizerModel
+from pyspark.ml.feature import PCA, CountVectorizerModel, PCAModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -175,20 +176,22 @@ def _fill_from(df: DataFrame, level: str, stats: DataFrame, columns: Sequence[st
     s = stats.withColumnRenamed(level, "_lvl")
     out = df.join(s, df[level] == s["_lvl"], "left").drop("_lvl")
     for c in columns:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_med_{c}").cast(df.schema[c].dataType)))
+        out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), F.col(f"_med_{c}")))
     return out.drop(*[f"_med_{c}" for c in columns])
 
 
 def fit_median_cascade(train: DataFrame, levels: Sequence[str], columns: Sequence[str]) -> MedianCascadeModel:
     """Medians of ``columns`` by each level in turn; each level is fitted on
     training rows already filled by the earlier levels. Only NULLs are
-    filled, and a NULL level value skips that level."""
+    filled, and a NULL level value skips that level. Filled columns become
+    doubles, as a median may lie between two values. Each level's medians are
+    checkpointed, so that the next level reads them and does not fit them again."""
     fitted: list[tuple[str, DataFrame]] = []
     current = train
     for level in levels:
         stats = current.groupBy(level).agg(*[F.median(c).alias(f"_med_{c}") for c in columns]).where(
             F.col(level).isNotNull()
-        )
+        ).checkpoint()
         fitted.append((level, stats))
         current = _fill_from(current, level, stats, columns)
     return MedianCascadeModel(fitted, list(columns))
@@ -253,6 +256,8 @@ def fit_tag_indicators(train: DataFrame, col: str) -> TagIndicatorModel:
 class TagPCAModel:
     vocabulary: list[str]
     loadings: list[list[float]]  # component -> loading per vocabulary tag
+    projection: PCAModel
+    signs: list[float]  # turns each projected component to its loadings' direction
     offsets: list[float]  # projected column means, one per component
     explained: list[float]
     tag_expr: Column
@@ -264,19 +269,20 @@ class TagPCAModel:
     def transform(self, df: DataFrame, prefix: str, components: int = P.PCA_COMPONENTS) -> DataFrame:
         """Scores ``(x - means) . loadings``; rows without tags score 0 and
         components beyond those fitted are 0."""
-        tags = F.array_distinct(self.tag_expr)
-        has = F.size(tags) > 0
-        out = df
-        for k in range(components):
-            if k < len(self.loadings):
-                pairs = [x for t, v in zip(self.vocabulary, self.loadings[k]) for x in (F.lit(t), F.lit(float(v)))]
-                weights = F.create_map(*pairs)
-                proj = F.aggregate(tags, F.lit(0.0), lambda acc, t: acc + F.coalesce(F.try_element_at(weights, t), F.lit(0.0)))
-                score = F.when(has, proj - F.lit(self.offsets[k])).otherwise(F.lit(0.0))
-            else:
-                score = F.lit(0.0)
-            out = out.withColumn(f"{prefix}{k}", score)
-        return out
+        tagged = df.withColumn("_tags", tag_list(self.tag_expr))
+        projected = self.projection.transform(_tag_vectors(tagged, self.vocabulary)).withColumn("_p", vector_to_array("_p"))
+
+        def score(k: int) -> Column:
+            if k >= len(self.loadings):
+                return F.lit(0.0)
+            return F.when(F.size("_tags") > 0, F.col("_p")[k] * self.signs[k] - self.offsets[k]).otherwise(0.0)
+
+        return projected.withColumns({f"{prefix}{k}": score(k) for k in range(components)}).drop("_tags", "_x", "_p")
+
+
+def _tag_vectors(df: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Sparse 0/1 vectors ``_x`` of the tag lists ``_tags``."""
+    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_tags", outputCol="_x", binary=True).transform(df)
 
 
 def fit_tag_pca(train: DataFrame, tag_expr: Column, k: int = P.PCA_COMPONENTS) -> TagPCAModel | None:
@@ -291,7 +297,7 @@ def fit_tag_pca(train: DataFrame, tag_expr: Column, k: int = P.PCA_COMPONENTS) -
     vocab = [r["tag"] for r in rows.select(F.explode("_tags").alias("tag")).distinct().orderBy("tag").collect()]
     if len(vocab) < 1:
         return None
-    vec = CountVectorizerModel.from_vocabulary(vocab, inputCol="_tags", outputCol="_x", binary=True).transform(rows)
+    vec = _tag_vectors(rows, vocab)
     n_comp = min(k, len(vocab))
     n = rows.count()
     if n < 2:
@@ -301,16 +307,17 @@ def fit_tag_pca(train: DataFrame, tag_expr: Column, k: int = P.PCA_COMPONENTS) -
     means = [shares.get(t, 0.0) for t in vocab]
     model = PCA(k=n_comp, inputCol="_x", outputCol="_p").fit(vec)
     pc = model.pc.toArray()  # vocab x components
-    loadings, offsets = [], []
+    loadings, offsets, signs = [], [], []
     for j in range(n_comp):
         col = [float(v) for v in pc[:, j]]
         big = max(range(len(col)), key=lambda i: (abs(col[i]), -i))
         sign = -1.0 if col[big] < 0 else 1.0
+        signs.append(sign)
         col = [sign * v for v in col]
         loadings.append(col)
         offsets.append(sum(m * v for m, v in zip(means, col)))
     explained = [float(v) for v in model.explainedVariance.toArray()]
-    return TagPCAModel(vocab, loadings, offsets, explained, tag_expr)
+    return TagPCAModel(vocab, loadings, model, signs, offsets, explained, tag_expr)
 
 
 def explained_variance_table(spark, matrix: str, model: TagPCAModel | None) -> DataFrame:

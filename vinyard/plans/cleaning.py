@@ -32,7 +32,7 @@ def cleaning_funnel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def make_similarity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Similarity of every distinct listing/registration make pair."""
-    return SalesPipeline(spark, tables_dir).make_similarity()
+    return CL.make_similarity_table(SalesPipeline(spark, tables_dir).linked_columns("make"))
 
 
 def mileage_trim_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def _plausible_sales(linked: DataFrame) -> DataFrame:
 
 def verified_sales_by_state_make(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per state and make: number of verified sales and their median price."""
-    sales = _plausible_sales(SalesPipeline(spark, tables_dir).linked())
+    sales = _plausible_sales(SalesPipeline(spark, tables_dir).linked_columns("make", "year"))
     return sales.groupBy("mvr_state", "make").agg(
         F.count(F.lit(1)).alias("sales"), F.median("mvr_price").alias("median_price")
     )
@@ -76,7 +76,7 @@ def verified_sales_by_state_make(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_median_price_by_make(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As ``verified_sales_by_state_make`` with a sketch median (rank error at
     most 1/10,000 of the group), for inputs too large for exact medians."""
-    sales = _plausible_sales(SalesPipeline(spark, tables_dir).linked())
+    sales = _plausible_sales(SalesPipeline(spark, tables_dir).linked_columns("make", "year"))
     return sales.groupBy("mvr_state", "make").agg(
         F.count(F.lit(1)).alias("sales"),
         F.percentile_approx("mvr_price", 0.5, 10000).alias("approx_median_price"),

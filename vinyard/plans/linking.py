@@ -24,7 +24,7 @@ def link_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_match_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linked rows relative to listing rows and to registration rows."""
     p = SalesPipeline(spark, tables_dir)
-    return A.match_rates(p.current(), p.registrations(), p.linked())
+    return A.match_rates(p.current_columns(), p.registration_rows(), p.linked_columns())
 
 
 def link_multiplicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,8 +32,8 @@ def link_multiplicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows that multiply. Computed from per-VIN counts of each side, so the
     product is never materialized."""
     p = SalesPipeline(spark, tables_dir)
-    listings = p.current().groupBy("vin").agg(F.count(F.lit(1)).alias("listing_rows"))
-    regs = p.registrations().groupBy("vin").agg(
+    listings = p.current_columns().groupBy("vin").agg(F.count(F.lit(1)).alias("listing_rows"))
+    regs = p.registration_rows().groupBy("vin").agg(
         F.count(F.lit(1)).alias("registration_rows"),
         F.count_distinct("mvr_state").alias("registration_states"),
     )
@@ -55,7 +55,7 @@ def attach_listing_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_agreement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per registration state: linked rows and how many agree on model year,
     mileage (gap at most 26,000) and date (gap at most 365 days)."""
-    linked = SalesPipeline(spark, tables_dir).linked()
+    linked = SalesPipeline(spark, tables_dir).linked_columns("year", "miles", "status_date")
     miles, reg_miles = F.col("miles"), F.col("mvr_mileage")
     mileage_bad = F.coalesce((F.abs(reg_miles - miles) > P.MAX_MILEAGE_GAP) & (miles != 0), F.lit(False))
     days = F.abs(day_gap(F.col("mvr_purchase_date"), C.epoch_seconds("status_date")))

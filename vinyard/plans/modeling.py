@@ -47,18 +47,23 @@ class ModelSettings:
 
 
 class PriceModels:
-    """Fits, saves and loads the price models of one pipeline."""
+    """Fits, saves and loads the price models of one pipeline.
 
-    def __init__(self, pipeline: SalesPipeline, settings: ModelSettings | None = None):
+    With ``saved``, the folder of models that an earlier run wrote, sales are
+    scored by those and nothing is fitted.
+    """
+
+    def __init__(self, pipeline: SalesPipeline, settings: ModelSettings | None = None, saved: str | None = None):
         self.p = pipeline
         self.spark = pipeline.spark
         self.settings = settings or ModelSettings()
+        self.saved = saved
         self.numeric_features = sorted(set(P.LINEAR_FEATURES) | set(P.BOOSTED_NUMERIC))
         self._frames: dict[str, DataFrame] | None = None
         self._cache: dict[str, object] = {}
 
     def path(self, name: str) -> str:
-        return self.p.store.path(f"models/{name}")
+        return f"{self.saved or self.p.store.path('models')}/{name}"
 
     # -- data ---------------------------------------------------------------
     def frames(self) -> dict[str, DataFrame]:
@@ -135,6 +140,7 @@ class PriceModels:
         return self._cache["quantiles"]
 
     def train_all(self) -> None:
+        """Fit and save every model that scoring needs."""
         self.linear()
         self.boosted()
         self.quantile_models()
@@ -146,7 +152,8 @@ class PriceModels:
 
         if not self.has_training_rows():
             return self.spark.createDataFrame([], SCORE_SCHEMA)
-        self.train_all()
+        if not self.saved:
+            self.train_all()
         linear = M.LinearPriceModel.load(self.path("linear"))
         boosted = M.BoostedPriceModel.load(self.path("boosted"))
         prep = PipelineModel.load(self.path("quantile_features"))
@@ -170,8 +177,9 @@ class PriceModels:
         return self._cache[key]
 
 
-def _models(spark: SparkSession, tables_dir: str, settings: ModelSettings | None = None) -> PriceModels:
-    return PriceModels(SalesPipeline(spark, tables_dir), settings)
+def _models(spark: SparkSession, tables_dir: str, settings: ModelSettings | None = None,
+            saved: str | None = None) -> PriceModels:
+    return PriceModels(SalesPipeline(spark, tables_dir), settings, saved)
 
 
 # -- Box-Cox ------------------------------------------------------------------
@@ -309,9 +317,11 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(M.feature_importance(m.boosted(), 15), schema)
 
 
-def score_price_models(spark: SparkSession, tables_dir: str, split: str = "validate") -> DataFrame:
-    """Predictions of the saved point and quantile models on a split; written."""
-    return _models(spark, tables_dir).scored(split)
+def score_price_models(spark: SparkSession, tables_dir: str, split: str = "validate", saved: str | None = None) -> DataFrame:
+    """Predictions of the point and quantile models on a split; written. The
+    models come from the folder ``saved``, or are trained and saved first; the
+    same holds for the reports below."""
+    return _models(spark, tables_dir, saved=saved).scored(split)
 
 
 def train_price_models(spark: SparkSession, tables_dir: str, settings: ModelSettings | None = None) -> DataFrame:
@@ -338,29 +348,31 @@ def train_price_models(spark: SparkSession, tables_dir: str, settings: ModelSett
 
 # -- analysis -------------------------------------------------------------------
 
-def regression_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def regression_report(spark: SparkSession, tables_dir: str, saved: str | None = None) -> DataFrame:
     """Nine error metrics of the boosted model on the validation split."""
-    scored = _models(spark, tables_dir).scored("validate")
+    scored = _models(spark, tables_dir, saved=saved).scored("validate")
     return EV.regression_metrics(scored.select("actual", F.col("boosted").alias("predicted")))
 
 
-def quantile_spread(spark: SparkSession, tables_dir: str, price: float = 15000.0, width: float = 0.2) -> DataFrame:
+def quantile_spread(spark: SparkSession, tables_dir: str, price: float = 15000.0, width: float = 0.2,
+                    saved: str | None = None) -> DataFrame:
     """Validation sales whose median prediction lies just above ``price``,
     with their 30th-70th percentile spread; count and range are logged."""
-    spread = EV.quantile_spread(_models(spark, tables_dir).scored("validate"), price, width)
+    spread = EV.quantile_spread(_models(spark, tables_dir, saved=saved).scored("validate"), price, width)
     summary = EV.spread_summary(spread).first()
     log.info("quantile spread: %d rows, spread range %s", summary["rows"], summary["spread_range"])
     return spread
 
 
-def underbid_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def underbid_report(spark: SparkSession, tables_dir: str, saved: str | None = None) -> DataFrame:
     """Per quantile model: how often and by how much actual prices exceed it."""
-    return EV.underbid_report(_models(spark, tables_dir).scored("validate"), "actual", QUANTILE_COLUMNS)
+    return EV.underbid_report(_models(spark, tables_dir, saved=saved).scored("validate"), "actual", QUANTILE_COLUMNS)
 
 
-def sample_predictions(spark: SparkSession, tables_dir: str, fraction: float = 0.001, split: str = "validate") -> DataFrame:
+def sample_predictions(spark: SparkSession, tables_dir: str, fraction: float = 0.001, split: str = "validate",
+                       saved: str | None = None) -> DataFrame:
     """Exactly floor(n * fraction) (actual, boosted prediction) pairs of a split."""
-    scored = _models(spark, tables_dir).scored(split)
+    scored = _models(spark, tables_dir, saved=saved).scored(split)
     pairs = scored.select("actual", F.col("boosted").alias("predicted"))
     return exact_sample(pairs, fraction, seed=P.SPLIT_SEED)
 
@@ -389,7 +401,7 @@ def model_reports(m: PriceModels) -> dict[str, DataFrame]:
     }
 
 
-def price_model_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def price_model_reports(spark: SparkSession, tables_dir: str, saved: str | None = None) -> DataFrame:
     """Metrics of the linear and boosted models on validation and test; the
     spread and underbid reports and a prediction sample are written too."""
-    return model_reports(_models(spark, tables_dir))["model_metrics"]
+    return model_reports(_models(spark, tables_dir, saved=saved))["model_metrics"]

@@ -48,6 +48,8 @@ class SalesPipeline:
             checkpoint directory by default.
         min_group_rows: cleaning rule 20, the smallest make/model/trim group kept.
         seed: seed of every pseudo-random choice (splits, samples).
+        feed_path: the listing feed, where it is not ``listing_feed.parquet`` in
+            ``tables_dir``: Parquet or CSV (also gzipped), or a glob of such files.
     """
 
     def __init__(
@@ -57,12 +59,14 @@ class SalesPipeline:
         store: StageStore | None = None,
         min_group_rows: int = P.MIN_GROUP_ROWS,
         seed: int = P.SPLIT_SEED,
+        feed_path: str | None = None,
     ):
         self.spark = spark
         self.tables_dir = tables_dir
         self.store = store or StageStore(spark)
         self.min_group_rows = min_group_rows
         self.seed = seed
+        self.feed_path = feed_path or table_path(tables_dir, "listing_feed")
         self._stages: dict[str, DataFrame] = {}
 
     # -- helpers ---------------------------------------------------------
@@ -85,7 +89,7 @@ class SalesPipeline:
 
     # -- listings --------------------------------------------------------
     def feed(self) -> DataFrame:
-        return read_listing_feed(self.spark, table_path(self.tables_dir, "listing_feed"))
+        return read_listing_feed(self.spark, self.feed_path)
 
     def ingested(self) -> DataFrame:
         def build():
@@ -118,19 +122,37 @@ class SalesPipeline:
     def current_text(self) -> DataFrame:
         return self.stage("current_listing_text", lambda: listings.text_listings(self._current_rows()))
 
+    def current_columns(self, *columns: str) -> DataFrame:
+        """VIN and a few columns of the current listings, for reports: without a
+        written stage, they come from the feed's own columns and write nothing."""
+        rows = self._stages.get("current_listings")
+        if rows is None:
+            rows = listings.current_listings(listings.partition_columns(listings.ingest_listings(self.feed())))
+        return rows.select("vin", *columns)
+
     # -- registrations ---------------------------------------------------
     def registration_sources(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return tuple(self.table(name, cols) for name, cols in REGISTRATION_SOURCES.items())
 
+    def registration_rows(self) -> DataFrame:
+        """Harmonized registrations for reports; written only if a stage was."""
+        if "registrations" in self._stages:
+            return self._stages["registrations"]
+        return registrations.harmonize_registrations(*self.registration_sources())
+
     def registrations(self) -> DataFrame:
-        def build():
-            return registrations.harmonize_registrations(*self.registration_sources())
-        return self.stage("registrations", build)
+        return self.stage("registrations", self.registration_rows)
 
     # -- linking and cleaning --------------------------------------------
     def linked(self) -> DataFrame:
         return self.stage("linked_sales", lambda: link_sales(self.current(), self.registrations()))
 
+    def linked_columns(self, *columns: str) -> DataFrame:
+        """Linked sales with a few listing columns, for reports; writes nothing."""
+        if "linked_sales" in self._stages:
+            return self._stages["linked_sales"]
+        return link_sales(self.current_columns(*columns), self.registration_rows())
+
     def make_similarity(self) -> DataFrame:
         return self.stage("make_similarity", lambda: cleaning.make_similarity_table(self.linked()))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vinyard.presets import FEED_SCHEMA
@@ -11,20 +12,25 @@ from vinyard.presets import FEED_SCHEMA
 def read_typed_csv(
     spark: SparkSession, path: str, schema: T.StructType = FEED_SCHEMA, multiline: bool = False
 ) -> DataFrame:
-    """Read a headed CSV with a fixed schema; quotes are escaped by doubling.
+    """Read the columns of ``schema`` from a headed CSV; quotes are escaped by doubling.
 
+    Columns are found by their name in the header: a file may order them
+    differently and hold others too, and a column it lacks is NULL.
     ``multiline`` lets quoted fields hold newlines; it is off by default
     because it makes files unsplittable.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
+    reader = (
+        spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("mode", "PERMISSIVE")
-        .csv(path)
     )
+    types = {f.name: f.dataType for f in schema}
+    header = reader.csv(path).columns
+    in_file = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
+    return reader.schema(in_file).csv(path).select(
+        *[F.col(f"`{c}`") if c in header else F.lit(None).cast(t).alias(c) for c, t in types.items()])
 
 
 def read_gzip_csv(
@@ -43,7 +49,8 @@ def read_gzip_csv(
 
 
 def read_listing_feed(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Read the listing feed with its declared schema (Parquet or CSV)."""
+    """Read the listing feed with its declared schema: Parquet or CSV, gzipped
+    or not; a glob pattern reads all matching files as one feed."""
     fmt = fmt or ("csv" if ".csv" in path.lower() else "parquet")
     if fmt == "csv":
         return read_typed_csv(spark, path)
