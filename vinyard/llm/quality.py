@@ -125,16 +125,23 @@ def fit_quality(positive: np.ndarray, unlabelled: np.ndarray, steps: int = 1500)
     return model
 
 
-def learn_quality(texts: DataFrame) -> QualityModel:
-    """Fit on texts (doc_id, text, trusted): trusted positives and unlabelled."""
+def learn_quality(docs: DataFrame, kinds: DataFrame) -> QualityModel:
+    """Fit on the texts of documents (doc_id, text) of both kinds (doc_id,
+    trusted): trusted positives and unlabelled.
+
+    Ids are sampled before their texts are looked up. Their number is bounded
+    by ``FIT_TEXTS``, so they are broadcast and no text is shuffled to find its
+    label. Of repeated ids, the first text in string order is taken.
+    """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [text_measures(t) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["trusted"], pa.array(rows, pa.list_(pa.float64()))], names=["trusted", "measures"])
 
-    rows = sample_by_group(texts, "trusted", "doc_id", FIT_TEXTS).select("text", "trusted").mapInArrow(
-        measure, "trusted boolean, measures array<double>").collect()
+    chosen = docs.join(F.broadcast(sample_by_group(kinds, "trusted", "doc_id", FIT_TEXTS)), "doc_id")
+    texts = chosen.groupBy("doc_id", "trusted").agg(F.min("text").alias("text"))
+    rows = texts.select("text", "trusted").mapInArrow(measure, "trusted boolean, measures array<double>").collect()
     groups = [np.array([r["measures"] for r in rows if r["trusted"] == kind]) for kind in (True, False)]
     if not all(map(len, groups)):  # nothing to learn from: every text scores one half
         size = len(text_measures(""))
@@ -160,7 +167,9 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = corpus_table(spark, sf_dir, "documents", "doc_id", "text")
     labels = corpus_table(spark, sf_dir, "labels", "doc_id", "quality").filter("quality is not null")
     held_out = fold("doc_id", 3) == 1
-    texts = docs.filter(~held_out).join(labels, "doc_id", "left").filter("quality is null or quality = 1")
-    model = learn_quality(texts.select("doc_id", "text", F.col("quality").isNotNull().alias("trusted")))
+    best = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    known = docs.select("doc_id").filter(~held_out).distinct().join(best, "doc_id", "left")
+    kinds = known.filter("quality is null or quality = 1").select("doc_id", F.col("quality").isNotNull().alias("trusted"))
+    model = learn_quality(docs, kinds)
     return score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
