@@ -26,6 +26,18 @@ def test_page_text(spark):
         20: "Opening hours\nOnly here", 21: "A & B\none two three\nfour", 22: "", 23: ""}
 
 
+def test_notice_inside_articles_is_template_and_copied_articles_are_not(spark):
+    notice = "<div class='x7'><p>Read our app</p></div>"
+    pages = [(i, f"http://a.example/{i}", f"<article>{notice}<p>Story {i}</p></article>") for i in range(12)]
+    # One article on many pages, as it is and with its end edited.
+    pages += [(20 + i, f"http://b.example/{i}", f"<p>{i}</p><article><h1>Flood</h1><p>Water rose.</p></article>") for i in range(12)]
+    pages += [(40 + i, f"http://b.example/e{i}", f"<article><h1>Flood</h1><p>Water rose.</p><p>Edit {i}</p></article>") for i in range(12)]
+    found = {r["page_id"]: r["text"] for r in extract_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string"), StageStore(spark)).collect()}
+    assert found == {i: f"Story {i}" for i in range(12)} | {20 + i: "Flood\nWater rose." for i in range(12)} | {
+        40 + i: f"Flood\nWater rose.\nEdit {i}" for i in range(12)}
+
+
 def test_items_in_documents_equal_comparing_all(spark):
     chance = random.Random(2)
     text = lambda n: " ".join(f"w{chance.randint(0, 9999)}" for _ in range(n))

@@ -1,12 +1,15 @@
 """Main text of web pages, with each site's template taken out.
 
-Pages of a site share menus, footers and notices. Every element outside an
-article is hashed as it stands in the page; Spark counts in how many different
-pages of a host each hash occurs, and elements that recur on many of them are
-template and are deleted with all they hold. Elements that name themselves as
-something other than the article (navigation, advert, form, comments) go as
-well, also where they do not recur. Text that a page marks as its article is
-never template, however often it is repeated.
+Pages of a site share menus, footers and notices. Every element is hashed as it
+stands in the page; Spark counts in how many different pages of a host each
+hash occurs, and elements that recur on many of them are template and are
+deleted with all they hold, also inside an article. Elements that name
+themselves as something other than the article (navigation, advert, form,
+comments) go as well, also where they do not recur.
+
+An article may itself stand on many pages, whole or slightly edited. Articles
+with the same title and main heading therefore count as one page for the
+elements inside them, so copies do not make each other's text a template.
 """
 
 from __future__ import annotations
@@ -70,33 +73,43 @@ def _set_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(names & ASIDE_WORDS) and tag not in ("body", "html") or bool(_HIDDEN.search(attributes))
 
 
-def page_blocks(page: str | None) -> tuple[list[str], list[tuple[str, list[int]]], list[int]]:
-    """The article's blocks; blocks outside any article, each with the hashes of
-    the elements around it; and the hashes of all elements outside articles."""
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+
+
+def page_blocks(page: str | None) -> tuple[list[tuple[str, list[int]]], list[tuple[int, int]]]:
+    """The blocks of the page's articles, or all blocks where it marks none, each
+    with the hashes of the elements around it; and for every element its hash
+    and a key of what it stands in: the article if it is inside one, or the page."""
     page = page or ""
-    article: list[str] = []
-    outside: list[tuple[str, list[int]]] = []
-    hashes: list[int] = []
-    #: tag, where it starts, set aside, in an article, first own block outside, holds an article
+    #: text, hashes of the elements around it, in an article
+    blocks: list[tuple[str, list[int], bool]] = []
+    #: hash, in an article
+    hashes: set[tuple[int, bool]] = set()
+    title = heading = ""
+    #: tag, where it starts, set aside, in an article, first own block, holds an article
     stack: list[list] = [["", 0, False, False, 0, False]]
     text: list[str] = []
 
     def flush() -> None:
+        nonlocal heading
         if text:
             block = " ".join(html.unescape("".join(text)).split())
             text.clear()
             if block:
-                article.append(block) if stack[-1][3] else outside.append((block, []))
+                blocks.append((block, [], stack[-1][3]))
+                if not heading and stack[-1][3] and any(s[0] == "h1" for s in stack):
+                    heading = block
 
     def close(depth: int, end: int) -> None:
         while len(stack) > depth:
             tag, start, _, in_article, first, holds = stack.pop()
             if holds:
                 stack[-1][5] = True
-            elif not in_article and tag in BLOCKS and tag not in ("html", "body", "head"):
-                value = xxhash.xxh3_64_intdigest(page[start:end].encode()) >> 1
-                hashes.append(value)
-                for _, around in outside[first:]:
+            elif tag in BLOCKS and tag not in ("html", "body", "head"):
+                value = _digest(page[start:end])
+                hashes.add((value, in_article))
+                for _, around, _ in blocks[first:]:
                     around.append(value)
 
     def find(tags: set[str], stop: set[str]) -> int:
@@ -122,6 +135,8 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[str, list[int]]
         if tag in RAW:
             if not found[1] and not found[3].endswith("/"):
                 end = re.compile(rf"</{tag}[^>]*>", re.I).search(page, at)
+                if tag == "title" and not title:
+                    title = page[at:end.start() if end else len(page)]
                 at = end.end() if end else len(page)
             continue
         if tag in VOID:
@@ -140,23 +155,27 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[str, list[int]]
             close(depth, found.start())
         aside, in_article = stack[-1][2], stack[-1][3]
         stack.append([tag, found.start(), aside or _set_aside(tag, found[3], in_article),
-                      in_article or tag in ARTICLE and not aside, len(outside), tag in ARTICLE])
+                      in_article or tag in ARTICLE and not aside, len(blocks), tag in ARTICLE])
     flush()
     close(1, len(page))
-    return article, outside, hashes
+    article = [(t, around) for t, around, inside in blocks if inside]
+    whole = _digest(page)
+    own = _digest(f"{title}\n{heading}" if heading else "\n".join(t for t, _ in article))
+    return article or [(t, around) for t, around, _ in blocks], [(h, own if inside else whole) for h, inside in sorted(hashes)]
 
 
 def extract_text(pages: DataFrame, store: StageStore, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
-    """Add ``text`` to pages (page_id, url, html): the article's blocks, or,
-    where no element is marked as one, the blocks outside the site's template.
+    """Add ``text`` to pages (page_id, url, html): the blocks of the article, or
+    of the page where no element is marked as one, without the site's template.
 
     Null or empty html gives an empty text; repeated rows are kept, and equal
     pages of a host count once when elements are counted; pages without a
     host are judged together.
     """
-    schema = ("page_id long, url string, host string, page long, text string, "
-              "outside array<struct<text string, around array<long>>>, hashes array<long>")
-    outside = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))
+    schema = ("page_id long, url string, host string, page long, "
+              "blocks array<struct<text string, around array<long>>>, elements array<struct<hash long, within long>>")
+    blocks = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))
+    elements = pa.list_(pa.struct([("hash", pa.int64()), ("within", pa.int64())]))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,24 +185,20 @@ def extract_text(pages: DataFrame, store: StageStore, template_pages: int = TEMP
                 found = [page_blocks(p) for p in source]
                 yield pa.RecordBatch.from_arrays([
                     part["page_id"], part["url"], pa.array(map(url_host, part["url"].to_pylist()), pa.string()),
-                    pa.array([xxhash.xxh3_64_intdigest((p or "").encode()) >> 1 for p in source], pa.int64()),
-                    pa.array(["\n".join(a) for a, _, _ in found], pa.string()),
-                    pa.array([[] if a else [{"text": t, "around": h} for t, h in o] for a, o, _ in found], outside),
-                    pa.array([sorted(set(h)) for _, _, h in found], pa.list_(pa.int64())),
-                ], names=["page_id", "url", "host", "page", "text", "outside", "hashes"])
+                    pa.array([_digest(p or "") for p in source], pa.int64()),
+                    pa.array([[{"text": t, "around": h} for t, h in b] for b, _ in found], blocks),
+                    pa.array([[{"hash": h, "within": w} for h, w in e] for _, e in found], elements),
+                ], names=["page_id", "url", "host", "page", "blocks", "elements"])
 
     parsed = keep(store, "parsed", pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(parse, schema))
-    different = parsed.select("host", "page", "hashes").dropDuplicates(["host", "page"])
+    different = parsed.select("host", "page", "elements").dropDuplicates(["host", "page"])
     hosts = different.groupBy("host").agg(F.count("*").alias("pages"))
-    seen = different.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count("*").alias("n"))
+    seen = different.select("host", F.inline("elements")).distinct().groupBy("host", "hash").agg(F.count("*").alias("n"))
     template = seen.filter(F.col("n") >= template_pages).join(hosts, "host").filter(
         F.col("n") >= TEMPLATE_SHARE * F.col("pages")).groupBy("host").agg(F.collect_list("hash").alias("template"))
-    # Only pages without a marked article have blocks that the template decides on.
-    marked = parsed.filter(F.size("outside") == 0).select("page_id", "url", "text")
-    kept = F.filter("outside", lambda b: ~F.arrays_overlap(b["around"], F.coalesce("template", F.array().cast("array<long>"))))
-    rest = parsed.filter(F.size("outside") > 0).join(template, "host", "left").select(
+    kept = F.filter("blocks", lambda b: ~F.arrays_overlap(b["around"], F.coalesce("template", F.array().cast("array<long>"))))
+    return parsed.join(template, "host", "left").select(
         "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
-    return marked.union(rest)
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
