@@ -38,6 +38,13 @@ def test_notice_inside_articles_is_template_and_copied_articles_are_not(spark):
         40 + i: f"Flood\nWater rose.\nEdit {i}" for i in range(12)}
 
 
+def test_template_of_a_small_part_of_a_large_site(spark):
+    menu = "<div><p>Section menu</p></div>"
+    pages = [(i, f"http://a.example/{i}", f"<body>{menu if i < 10 else ''}<p>Story {i}</p></body>") for i in range(1100)]
+    found = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string"), StageStore(spark))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {i: f"Story {i}" for i in range(1100)}
+
+
 def test_items_in_documents_equal_comparing_all(spark):
     chance = random.Random(2)
     text = lambda n: " ".join(f"w{chance.randint(0, 9999)}" for _ in range(n))

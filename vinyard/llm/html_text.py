@@ -26,10 +26,8 @@ from pyspark.sql import functions as F
 from vinyard.llm.corpus import corpus_table, keep
 from vinyard.sources.tables import StageStore
 
-#: An element is template when it occurs on so many different pages of a host,
-#: and on this share of them; the share bounds the template's size.
+#: An element is template when it occurs on so many different pages of a host.
 TEMPLATE_PAGES = 10
-TEMPLATE_SHARE = 0.01
 
 ARTICLE = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -192,12 +190,13 @@ def extract_text(pages: DataFrame, store: StageStore, template_pages: int = TEMP
 
     parsed = keep(store, "parsed", pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(parse, schema))
     different = parsed.select("host", "page", "elements").dropDuplicates(["host", "page"])
-    hosts = different.groupBy("host").agg(F.count("*").alias("pages"))
     seen = different.select("host", F.inline("elements")).distinct().groupBy("host", "hash").agg(F.count("*").alias("n"))
-    template = seen.filter(F.col("n") >= template_pages).join(hosts, "host").filter(
-        F.col("n") >= TEMPLATE_SHARE * F.col("pages")).groupBy("host").agg(F.collect_list("hash").alias("template"))
+    recurring = seen.filter(F.col("n") >= template_pages).select("host", "hash")
+    # Each page gets its own recurring elements only, however many its host has.
+    template = different.select("host", "page", F.explode("elements.hash").alias("hash")).join(
+        recurring, ["host", "hash"]).groupBy("host", "page").agg(F.collect_set("hash").alias("template"))
     kept = F.filter("blocks", lambda b: ~F.arrays_overlap(b["around"], F.coalesce("template", F.array().cast("array<long>"))))
-    return parsed.join(template, "host", "left").select(
+    return parsed.join(template, ["host", "page"], "left").select(
         "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
 
 
