@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from vinyard.llm.jaccard_join import linked_documents
+from vinyard.llm.jaccard_join import compared_chunks, linked_documents
 from vinyard.sources.tables import StageStore
 
 
@@ -51,6 +51,26 @@ def test_same_as_comparing_all_pairs(spark, size, percent, seed):
     assert [r["component_id"] for r in rows] == _components(sets, percent)
 
 
+def test_large_families_are_compared_in_chunks(spark):
+    texts = _texts(3)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(linked_documents(docs, StageStore(spark), 80, 3, chunk_shingles=200).collect())
+    assert [r["component_id"] for r in rows] == _components(list(_sets(texts, 3)), 80)
+
+
+def test_no_task_holds_a_large_family(spark):
+    sizes = [100 + i % 40 for i in range(3000)]
+    sets = spark.createDataFrame([(i * 7919, 1, n) for i, n in enumerate(sizes)], "set_id long, family long, n_shingles long")
+    held, together = {}, set()
+    for r in compared_chunks(sets, StageStore(spark), 90, 20_000).collect():
+        for task in r["tasks"]:
+            held[task] = held.get(task, 0) + r["n_shingles"]
+            together.add((task, r["n_shingles"]))
+    assert max(held.values()) < 60_000 < sum(sizes)
+    tasks = {n: {t for t, m in together if m == n} for n in set(sizes)}
+    assert all(tasks[a] & tasks[b] for a in tasks for b in tasks if a <= b and 100 * a >= 90 * b)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert linked_documents(docs, StageStore(spark)).count() == 0

@@ -9,6 +9,10 @@ Inside a family the sets are indexed by shingle, in order of size, and a set's
 list entries outside the sizes it can link with are skipped. The overlaps of
 one set with all others are counted once; those of a similar set are derived
 from them, by the lists of the few shingles in which the two sets differ.
+
+A family may hold any part of all documents. Large ones are cut by set size
+into chunks that fit a task; each two chunks whose sizes can link are compared
+in a task of their own, and the links of all tasks are then followed together.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from vinyard.sources.tables import StageStore
 #: Shingles whose frequency is counted, as a multiple of those that a set has
 #: to show. They are chosen by hash and come first in the common order.
 COUNTED = 1.5
+#: Shingles in one chunk of a family; a task holds two chunks at a time.
+CHUNK_SHINGLES = 1_000_000
 
 
 def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
@@ -98,7 +104,37 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out
 
 
-def linked_documents(docs: DataFrame, store: StageStore, percent: int = 90, size: int = 3) -> DataFrame:
+def compared_chunks(members: DataFrame, store: StageStore, percent: int, chunk_shingles: int) -> DataFrame:
+    """Add ``tasks`` to sets (set_id, family, n_shingles): the pairs of chunks
+    (left, right) of its family in which a set is compared.
+
+    Chunks follow each other in set size, and sets of one size are dealt out by
+    their id. Neighbours are always compared, so every chunk is in some pair; a
+    family of one chunk is compared with itself.
+    """
+    # Only the counts of each size are put in order, never the sets.
+    sizes = members.groupBy("family", "n_shingles").agg(F.sum("n_shingles").alias("held"))
+    smaller = Window.partitionBy("family").orderBy("n_shingles").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("before", F.coalesce(F.sum("held").over(smaller), F.lit(0)))
+    place = F.col("before") + F.col("held") * (F.pmod("set_id", F.lit(1 << 20)) / (1 << 20))
+    placed = keep(store, "placed", members.join(sizes, ["family", "n_shingles"]).withColumn(
+        "chunk", F.floor(place / chunk_shingles)).drop("held", "before"))
+    chunks = placed.groupBy("family", "chunk").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    chunks = chunks.withColumns({
+        "number": F.row_number().over(Window.partitionBy("family").orderBy("chunk")),
+        "chunks": F.count("*").over(Window.partitionBy("family"))})
+    left = chunks.select("family", "chunks", F.col("number").alias("left"), F.col("most").alias("left_most"), F.col("chunk").alias("left_chunk"))
+    right = chunks.select("family", F.col("number").alias("right"), F.col("least").alias("right_least"), F.col("chunk").alias("right_chunk"))
+    ahead = F.col("right") - F.col("left")
+    pairs = left.join(right, "family").filter(
+        (F.col("chunks") == 1) | (ahead == 1) | (ahead > 1) & (percent * F.col("right_least") <= 100 * F.col("left_most")))
+    tasks = pairs.select("family", F.struct("left", "right").alias("task"), F.explode(
+        F.array_distinct(F.array("left_chunk", "right_chunk"))).alias("chunk")).groupBy("family", "chunk").agg(F.collect_list("task").alias("tasks"))
+    return placed.join(tasks, ["family", "chunk"]).drop("chunk")
+
+
+def linked_documents(docs: DataFrame, store: StageStore, percent: int = 90, size: int = 3,
+                     chunk_shingles: int = CHUNK_SHINGLES) -> DataFrame:
     """doc_id, n_shingles and component_id of documents (doc_id, text).
 
     Two documents link when their sets of ``size``-word shingles have a Jaccard
@@ -138,33 +174,35 @@ def linked_documents(docs: DataFrame, store: StageStore, percent: int = 90, size
     meet = listed.join(lists, "shingle").select(F.col("set_id").alias("a"), "b")
     families = connected_components(meet, store, "families").select(F.col("node").alias("set_id"), F.col("root").alias("family"))
     # One document stands for all with the same set.
-    chosen = sets.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(families, "set_id")
-    texts = docs.dropDuplicates(["doc_id"]).join(chosen, "doc_id").select("family", "set_id", "text")
+    chosen = sets.filter("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")).join(families, "set_id")
+    chosen = compared_chunks(chosen, store, percent, chunk_shingles)
+    texts = docs.dropDuplicates(["doc_id"]).join(chosen, "doc_id").select("family", F.inline("tasks"), "set_id", "text")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        family, ids, held = None, [], []
+        task, ids, held = None, [], []
 
         def close() -> pa.RecordBatch:
-            first = linked_groups(held, percent)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array([ids[i] for i in first], pa.int64())], names=["set_id", "group"])
+            links = [(ids[i], ids[first]) for i, first in enumerate(linked_groups(held, percent)) if i != first]
+            return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
-                for own, set_id, found in zip(
-                        rows["family"].to_pylist(), rows["set_id"].to_pylist(), shingle_sets(rows["text"].to_pylist(), size)):
-                    if own != family and held:
+                for *own, set_id, found in zip(
+                        *(rows[c].to_pylist() for c in ("family", "left", "right", "set_id")), shingle_sets(rows["text"].to_pylist(), size)):
+                    if own != task and held:
                         yield close()
                         ids, held = [], []
-                    family = own
+                    task = own
                     ids.append(set_id)
                     held.append(found)
         if held:
             yield close()
 
-    groups = keep(store, "groups", texts.repartition("family").sortWithinPartitions("family").mapInArrow(
-        link, "set_id long, group long"))
+    task = ["family", "left", "right"]
+    links = texts.repartition(*task).sortWithinPartitions(*task).mapInArrow(link, "a long, b long")
+    groups = connected_components(links, store, "groups").select(F.col("node").alias("set_id"), F.col("root").alias("group"))
     placed = sets.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     smallest = placed.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "group", "left").select(
