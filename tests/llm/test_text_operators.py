@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from vinyard.llm.decontaminate import find_items
+from vinyard.llm.decontaminate import ItemIndex, find_items
 from vinyard.llm.html_text import extract_text
 from vinyard.llm.quality import fit_quality, text_measures
 from vinyard.llm.vector_search import nearest_vectors
@@ -62,6 +62,14 @@ def test_items_in_documents_equal_comparing_all(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected and len(expected) >= 7
 
 
+def test_very_short_items_are_always_found():
+    chance = random.Random(4)
+    text = lambda n: " ".join(f"w{chance.randint(0, 9999)}" for _ in range(n))
+    items = [text(5 + i % 8) for i in range(400)]
+    found = ItemIndex(items).search([f"{text(200)} {item} {text(200)}" for item in items], 0.8)
+    assert found == [(i, i, 1.0) for i in range(400)]
+
+
 def test_quality_tells_unseen_junk_from_prose():
     chance = random.Random(5)
     word = lambda: "".join(chance.choices("aeinorst", k=chance.randint(2, 8)))

@@ -6,11 +6,15 @@ for each size class every document is covered with overlapping windows twice
 as long as the class's items, where a contained item is a large share. Windows
 and items that agree in any MinHash value are candidates; the exact share of
 the item's shingles in the document decides.
+
+The shortest items have too few shingles to show in a window's MinHash values.
+For them every document that holds any of their shingles is a candidate.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,7 @@ from vinyard.llm.corpus import corpus_table, shingle_hashes, word_hashes
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 HASHES = 32
+#: Most shingles of the items that are looked up shingle by shingle.
 SMALLEST_CLASS = 16
 #: Items matched in one pass over the documents; more take further passes.
 ITEMS_PER_PASS = 5_000
@@ -38,12 +43,19 @@ class ItemIndex:
     def __init__(self, texts: list[str | None]):
         words, firsts = word_hashes(texts)
         self.shingles = [np.unique(shingle_hashes(words[a:b], SHINGLE_WORDS)) for a, b in zip(firsts, firsts[1:])]
-        sizes = np.array([len(s) for s in self.shingles])
+        sizes = np.array([len(s) for s in self.shingles], dtype=np.int64)
+        short = np.flatnonzero(sizes <= SMALLEST_CLASS)
+        single = np.concatenate([np.zeros(0, dtype=np.uint64), *(self.shingles[i] for i in short)])
+        order = np.argsort(single, kind="stable")
+        #: Shingles of short items in order, the item of each, and marks of those there are.
+        self.single, self.holders = single[order], np.repeat(short, sizes[short])[order]
+        self.marks = np.zeros(_MARKS, dtype=bool)
+        self.marks[(single % np.uint64(_MARKS)).astype(np.int64)] = True
         #: (most shingles, hash number -> marks, {(hash number, value): items})
         self.classes = []
         top = SMALLEST_CLASS
         while (sizes > top // 2 * (top > SMALLEST_CLASS)).any():
-            members = np.flatnonzero((sizes <= top) & (sizes > (top // 2 if top > SMALLEST_CLASS else 0)))
+            members = np.flatnonzero((sizes <= top) & (sizes > top // 2)) if top > SMALLEST_CLASS else []
             marks, owners = np.zeros((HASHES, _MARKS), dtype=bool), {}
             for k in range(HASHES):
                 for i in members:
@@ -53,6 +65,18 @@ class ItemIndex:
             self.classes.append((top, marks if len(members) else None, owners))
             top *= 2
 
+    def _short(self, shingles: np.ndarray, starts: np.ndarray) -> set[tuple[int, int]]:
+        """(text, item) of short items with any shingle in a text."""
+        at = np.flatnonzero(self.marks[(shingles % np.uint64(_MARKS)).astype(np.int64)])
+        first = np.searchsorted(self.single, shingles[at])
+        past = np.searchsorted(self.single, shingles[at], side="right")
+        held = past > first
+        text = np.searchsorted(starts, at[held], side="right") - 1
+        # A shingle that a text repeats counts once.
+        text, first, past = np.unique(np.stack([text, first[held], past[held]]), axis=1)
+        items = self.holders[np.repeat(first, past - first) + _within(past - first)]
+        return set(zip(np.repeat(text, past - first).tolist(), items.tolist()))
+
     def search(self, texts: list[str | None], threshold: float) -> list[tuple[int, int, float]]:
         """(text number, item number, containment) of every contained item."""
         words, firsts = word_hashes(texts)
@@ -66,7 +90,7 @@ class ItemIndex:
         # Only shingles inside one text, texts one after another.
         own = np.repeat(firsts[filled], counts[filled]) + _within(counts[filled])
         shingles, starts = shingles[own], np.concatenate([[0], np.cumsum(counts[filled])])
-        found: set[tuple[int, int]] = set()
+        found = self._short(shingles, starts)
         steps = -(-counts[filled] // SMALLEST_CLASS)
         at = np.repeat(starts[:-1], steps) + _within(steps) * SMALLEST_CLASS
         least = np.empty((HASHES, len(at)), dtype=np.uint64)
@@ -87,9 +111,9 @@ class ItemIndex:
             at = np.repeat(ends - np.diff(np.concatenate([[0], ends])), steps) + _within(steps) * 2
             least = np.minimum.reduceat(least, at, axis=1)
         out = []
-        for t in sorted({t for t, _ in found}):
+        for t, pairs in groupby(sorted(found), key=lambda pair: pair[0]):
             inside = np.unique(shingles[starts[t]:starts[t + 1]])
-            for i in sorted(i for x, i in found if x == t):
+            for _, i in pairs:
                 share = float(np.isin(self.shingles[i], inside, assume_unique=True).mean())
                 if share >= threshold:
                     out.append((int(filled[t]), i, share))
