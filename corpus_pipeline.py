@@ -20,8 +20,9 @@ from vinyard.llm.repeats import remove_repeats
 from vinyard.session import table_path
 from vinyard.sources.tables import StageStore
 
-#: Bytes from which a repeated passage goes: about fifty short words.
+#: A repeated passage goes from so many bytes on, or from so many words.
 PASSAGE_BYTES = 256
+PASSAGE_WORDS = 51
 
 
 def _set_apart(docs: DataFrame, *columns: str) -> DataFrame:
@@ -50,7 +51,7 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages out that occur more than once; a character cut apart goes whole."""
-    found = remove_repeats(_set_apart(docs, "doc_id", "text"), StageStore(spark), PASSAGE_BYTES)
+    found = remove_repeats(_set_apart(docs, "doc_id", "text"), StageStore(spark), PASSAGE_BYTES, PASSAGE_WORDS)
     rest = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
     text = F.when(F.col("n_spans") > 0, rest).otherwise(F.col("text"))
     return _documents(found, docs, text=text, n_chars=F.length(text).cast("long"))

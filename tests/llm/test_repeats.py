@@ -57,3 +57,13 @@ def test_repeated_rows_and_no_rows(spark):
     rows = remove_repeats(docs, StageStore(spark), 48).collect()
     assert sorted(bytes(r["kept"]) for r in rows) == [b"", b"", b"other other other "]
     assert remove_repeats(docs.limit(0), StageStore(spark), 48).count() == 0
+
+
+def test_passages_of_many_short_words_go_too(spark):
+    short = lambda first, n: " ".join(f"{chr(97 + i % 26)}{i}" for i in range(first, first + n))
+    long, brief = short(0, 55), short(100, 50)
+    assert len(long) < 256 and len(brief) < 256
+    docs = [(1, f"One {long} end"), (2, f"Two é {long}"), (3, f"Three {brief}."), (4, f"Four {brief}!"), (5, None), (6, "")]
+    found = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string"), StageStore(spark), 256, 51)
+    assert {r["doc_id"]: bytes(r["kept"]).decode() for r in found.collect()} == {
+        1: "One  end", 2: "Two é ", 3: docs[2][1], 4: docs[3][1], 5: "", 6: ""}

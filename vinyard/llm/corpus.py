@@ -9,8 +9,8 @@ from vinyard.session import table_path
 from vinyard.sources.tables import StageStore
 
 #: White space that separates words: space and the five ASCII control blanks.
-_BLANK = np.zeros(256, dtype=bool)
-_BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+BLANK = np.zeros(256, dtype=bool)
+BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 #: Bytes with A-Z lowered.
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += 32
@@ -52,7 +52,7 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     position in them at which each text begins (one more entry than texts)."""
     raw = [(t or "").encode() for t in texts]
     data = np.frombuffer(b" ".join([*raw, b""]), dtype=np.uint8)
-    inside = ~_BLANK[data]
+    inside = ~BLANK[data]
     before = np.concatenate([[False], inside[:-1]]) if len(inside) else inside
     starts = np.flatnonzero(inside & ~before)
     ends = np.concatenate([[0], np.cumsum([len(r) + 1 for r in raw])])

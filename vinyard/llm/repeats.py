@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vinyard.llm.corpus import corpus_table, keep, mix
+from vinyard.llm.corpus import BLANK, corpus_table, keep, mix
 from vinyard.llm.suffix_array import suffix_array
 from vinyard.sources.tables import StageStore
 
@@ -223,6 +223,38 @@ def find_repeats(docs: DataFrame, store: StageStore, length: int = LENGTH, most_
     return shared.join(runs, ["core", "content"]).groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list(shifted)).alias("runs"))
 
 
+def find_short_passages(docs: DataFrame, store: StageStore, words: int, length: int) -> DataFrame:
+    """Repeated strings of ``words`` words that are shorter than ``length``
+    bytes, in the form of ``find_repeats``.
+
+    Only such strings can escape a search for ``length`` bytes. They are few,
+    so each is hashed and counted as a whole.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", text_key("text"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "text_key", "start", "past", "string"]
+        for batch in (b.slice(i, 200) for b in batches for i in range(0, b.num_rows, 200)):
+            out: list[list] = [[] for _ in names]
+            for doc, text, key in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "text_key"))):
+                text = text.encode()
+                inside = np.concatenate([[False], ~BLANK[np.frombuffer(text, dtype=np.uint8)], [False]])
+                edges = np.flatnonzero(inside[1:] != inside[:-1])
+                first, past = edges[::2][:max(0, len(edges) // 2 - words + 1)], edges[1::2][words - 1:]
+                short = past - first < length
+                for a, b in zip(first[short].tolist(), past[short].tolist()):
+                    for column, value in zip(out, (doc, key, a, b, xxhash.xxh3_64_intdigest(text[a:b]) >> 1)):
+                        column.append(value)
+            types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, types)], names=names)
+
+    found = keep(store, "short", docs.mapInArrow(cut, "doc_id long, text_key long, start int, past int, string long"))
+    again = found.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string")
+    # A run ends ``length`` - 1 bytes before what it covers.
+    run = F.array(F.col("start"), F.col("past") - F.lit(length - 1))
+    return found.join(again, "string").groupBy("doc_id", "text_key").agg(F.flatten(F.collect_set(run)).alias("runs"))
+
+
 def text_key(text: str):
     """The key by which texts of equal ids are told apart."""
     return F.xxhash64(text)
@@ -244,15 +276,19 @@ def cut_repeats(text: bytes, runs: list[int] | None, length: int) -> tuple[list[
     return [*kept, text[at:]], spans
 
 
-def remove_repeats(docs: DataFrame, store: StageStore, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, store: StageStore, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """Add ``kept`` (the remaining bytes) and ``n_spans`` (removed stretches) to
     documents with doc_id and text.
 
-    A null text is empty; repeated rows are repeats of each other; texts
+    With ``words``, repeated strings of so many words go as well, however short.
+    A null text is empty; repeated rows are repeats of each other; other texts
     shorter than ``length`` bytes are never touched.
     """
     names = [c for c in docs.columns if c not in ("kept", "n_spans")]
     repeats = find_repeats(docs, store, length)
+    if words:
+        repeats = repeats.unionByName(find_short_passages(docs, store, words, length)).groupBy("doc_id", "text_key").agg(
+            F.flatten(F.collect_list("runs")).alias("runs"))
     keyed = docs.select(*names, text_key(F.coalesce("text", F.lit(""))).alias("repeat_key"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("repeat_id"))
     joined = keyed.join(repeats.select(
         F.col("text_key").alias("repeat_key"), F.coalesce("doc_id", F.lit(-1)).alias("repeat_id"), F.col("runs").alias("repeat_runs")),
