@@ -6,9 +6,10 @@ from collections import Counter
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from vinyard.llm.packing import dominant_sets, pack_texts, plan_sequences
-from vinyard.llm.tokens import encoder, tokenizer_file
+from vinyard.llm.tokens import tokenizer_file
 
 
 @settings(max_examples=200, deadline=None)
@@ -52,16 +53,16 @@ def test_fixed_sets_never_cost_a_sequence(lengths):
 
 
 def test_pieces_cover_each_document_and_sequences_have_no_gaps(spark):
-    texts = [None, "", "one two three", "one two three", "word " * 50, "Ärger über große Straßen. " * 9]
+    texts = [None, "", "one two three", "one two three", "word " * 50, "Ärger über große Straßen. " * 9, "x<|endoftext|>y"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, length string")
     rows = pack_texts(spark, docs, capacity=16).collect()
-    enc = encoder(tokenizer_file())
+    tokenizer = Tokenizer.from_file(tokenizer_file())
     by_doc, by_sequence = {}, {}
     for r in rows:
         by_doc.setdefault(r["doc_id"], []).append(r)
         by_sequence.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
     for i, text in enumerate(texts):
-        ids = [*enc._tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         pieces = sorted(by_doc[i], key=lambda r: r["piece"])
         assert [r["start"] for r in pieces] == list(np.cumsum([0, *[r["length"] for r in pieces]])[:-1])
         assert sum(r["length"] for r in pieces) == len(ids)

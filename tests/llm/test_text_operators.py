@@ -38,6 +38,14 @@ def test_notice_inside_articles_is_template_and_copied_articles_are_not(spark):
         40 + i: f"Flood\nWater rose.\nEdit {i}" for i in range(12)}
 
 
+def test_quoted_paragraph_stays_in_articles_and_deep_pages_are_quick(spark):
+    pages = [(i, f"http://a.example/{i}", f"<article><p>Said before.</p><p>Story {i}</p></article>") for i in range(12)]
+    pages.append((20, "http://b.example/", "<div>" * 60_000 + "<p>Deep</p> down" + "</div>" * 60_000 + "<p>End</p>"))
+    found = {r["page_id"]: r["text"] for r in extract_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string"), StageStore(spark)).collect()}
+    assert found == {i: f"Said before.\nStory {i}" for i in range(12)} | {20: "Deep\ndown\nEnd"}
+
+
 def test_template_of_a_small_part_of_a_large_site(spark):
     menu = "<div><p>Section menu</p></div>"
     pages = [(i, f"http://a.example/{i}", f"<body>{menu if i < 10 else ''}<p>Story {i}</p></body>") for i in range(1100)]

@@ -3,7 +3,8 @@
 Pages of a site share menus, footers and notices. Every element is hashed as it
 stands in the page; Spark counts in how many different pages of a host each
 hash occurs, and elements that recur on many of them are template and are
-deleted with all they hold, also inside an article. Elements that name
+deleted with all they hold. Inside an article only elements that hold others
+are judged so: an ordinary paragraph stays, however often it is quoted. Elements that name
 themselves as something other than the article (navigation, advert, form,
 comments) go as well, also where they do not recur.
 
@@ -38,6 +39,10 @@ BLOCKS = {
     "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hr", "html",
     "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
+#: Elements that can be template inside an article: those that hold others.
+CONTAINERS = {"aside", "center", "details", "div", "fieldset", "footer", "form", "header", "menu", "nav", "section"}
+#: Elements open at one time; deeper ones are read as part of the last, as in browsers.
+MOST_NESTED = 512
 #: Elements that are not part of an article, wherever they stand.
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "head"}
 #: Words in class, id or role that say the same of any element.
@@ -71,6 +76,10 @@ def _set_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(names & ASIDE_WORDS) and tag not in ("body", "html") or bool(_HIDDEN.search(attributes))
 
 
+def _start(markup: str) -> xxhash.xxh3_64:
+    return xxhash.xxh3_64(markup.encode())
+
+
 def _digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
@@ -85,8 +94,8 @@ def page_blocks(page: str | None) -> tuple[list[tuple[str, list[int]]], list[tup
     #: hash, in an article
     hashes: set[tuple[int, bool]] = set()
     title = heading = ""
-    #: tag, where it starts, set aside, in an article, first own block, holds an article
-    stack: list[list] = [["", 0, False, False, 0, False]]
+    #: tag, hash of what it holds, set aside, in an article, first own block, holds an article
+    stack: list[list] = [["", _start(""), False, False, 0, False]]
     text: list[str] = []
 
     def flush() -> None:
@@ -99,13 +108,15 @@ def page_blocks(page: str | None) -> tuple[list[tuple[str, list[int]]], list[tup
                 if not heading and stack[-1][3] and any(s[0] == "h1" for s in stack):
                     heading = block
 
-    def close(depth: int, end: int) -> None:
+    def close(depth: int) -> None:
         while len(stack) > depth:
-            tag, start, _, in_article, first, holds = stack.pop()
+            tag, held, _, in_article, first, holds = stack.pop()
+            # An element's hash is made of its own markup and text and its children's hashes.
+            value = held.intdigest() >> 1
+            stack[-1][1].update(value.to_bytes(8))
             if holds:
                 stack[-1][5] = True
-            elif tag in BLOCKS and tag not in ("html", "body", "head"):
-                value = _digest(page[start:end])
+            elif tag in (CONTAINERS if in_article else BLOCKS) and tag not in ("html", "body", "head"):
                 hashes.add((value, in_article))
                 for _, around, _ in blocks[first:]:
                     around.append(value)
@@ -119,11 +130,13 @@ def page_blocks(page: str | None) -> tuple[list[tuple[str, list[int]]], list[tup
                 return 0
         return 0
 
-    at = 0
+    at = deeper = 0
     while True:
         found = _TAG.search(page, at)
+        piece = page[at:found.start() if found else len(page)]
+        stack[-1][1].update(piece.encode())
         if not stack[-1][2]:
-            text.append(page[at:found.start() if found else len(page)])
+            text.append(piece)
         if not found:
             break
         at = found.end()
@@ -143,19 +156,23 @@ def page_blocks(page: str | None) -> tuple[list[tuple[str, list[int]]], list[tup
         if tag in BLOCKS:
             flush()
         if found[1]:
-            depth = find({tag}, set())
-            if depth:
-                close(depth, at)
+            if deeper:
+                deeper -= 1
+            elif depth := find({tag}, set()):
+                close(depth)
             continue
         if tag in BLOCKS and (depth := find({"p"}, BLOCKS - {"p"})):
-            close(depth, found.start())
+            close(depth)
         if tag in _SIBLINGS and (depth := find(*_SIBLINGS[tag])):
-            close(depth, found.start())
+            close(depth)
+        if len(stack) > MOST_NESTED:
+            deeper += 1
+            continue
         aside, in_article = stack[-1][2], stack[-1][3]
-        stack.append([tag, found.start(), aside or _set_aside(tag, found[3], in_article),
+        stack.append([tag, _start(found[0]), aside or _set_aside(tag, found[3], in_article),
                       in_article or tag in ARTICLE and not aside, len(blocks), tag in ARTICLE])
     flush()
-    close(1, len(page))
+    close(1)
     article = [(t, around) for t, around, inside in blocks if inside]
     whole = _digest(page)
     own = _digest(f"{title}\n{heading}" if heading else "\n".join(t for t, _ in article))
@@ -192,9 +209,11 @@ def extract_text(pages: DataFrame, store: StageStore, template_pages: int = TEMP
     different = parsed.select("host", "page", "elements").dropDuplicates(["host", "page"])
     seen = different.select("host", F.inline("elements")).distinct().groupBy("host", "hash").agg(F.count("*").alias("n"))
     recurring = seen.filter(F.col("n") >= template_pages).select("host", "hash")
-    # Each page gets its own recurring elements only, however many its host has.
-    template = different.select("host", "page", F.explode("elements.hash").alias("hash")).join(
-        recurring, ["host", "hash"]).groupBy("host", "page").agg(F.collect_set("hash").alias("template"))
+    # Only pages whose text lies in recurring elements need to meet these. They are
+    # written first, so that Spark sees how few they are before it moves the texts.
+    around = F.array_distinct(F.flatten("blocks.around"))
+    template = keep(store, "template", parsed.select("host", "page", F.explode(around).alias("hash")).distinct().join(
+        recurring, ["host", "hash"]).groupBy("host", "page").agg(F.collect_set("hash").alias("template")))
     kept = F.filter("blocks", lambda b: ~F.arrays_overlap(b["around"], F.coalesce("template", F.array().cast("array<long>"))))
     return parsed.join(template, ["host", "page"], "left").select(
         "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))

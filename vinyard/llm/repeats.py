@@ -277,14 +277,14 @@ def cut_repeats(text: bytes, runs: list[int] | None, length: int) -> tuple[list[
 
 
 def remove_repeats(docs: DataFrame, store: StageStore, length: int = LENGTH, words: int | None = None) -> DataFrame:
-    """Add ``kept`` (the remaining bytes) and ``n_spans`` (removed stretches) to
-    documents with doc_id and text.
+    """Add ``kept`` (the remaining bytes), ``kept_text`` (their whole characters)
+    and ``n_spans`` (removed stretches) to documents with doc_id and text.
 
     With ``words``, repeated strings of so many words go as well, however short.
     A null text is empty; repeated rows are repeats of each other; other texts
     shorter than ``length`` bytes are never touched.
     """
-    names = [c for c in docs.columns if c not in ("kept", "n_spans")]
+    names = [c for c in docs.columns if c not in ("kept", "kept_text", "n_spans")]
     repeats = find_repeats(docs, store, length)
     if words:
         repeats = repeats.unionByName(find_short_passages(docs, store, words, length)).groupBy("doc_id", "text_key").agg(
@@ -296,21 +296,25 @@ def remove_repeats(docs: DataFrame, store: StageStore, length: int = LENGTH, wor
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, 200) for b in batches for i in range(0, b.num_rows, 200)):
-            kept, spans = [], []
+            kept, texts, spans = [], [], []
             for text, runs in zip(batch["text"].to_pylist(), batch["repeat_runs"].to_pylist()):
                 pieces, n = cut_repeats((text or "").encode(), runs, length)
                 kept.append(b"".join(pieces))
+                # A piece is cut from valid text, so only a character at its ends can be broken.
+                texts.append("".join([p.decode(errors="ignore") for p in pieces]))
                 spans.append(n)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(kept, pa.binary()), pa.array(spans, pa.int64())], names=[*names, "kept", "n_spans"])
+                [*batch.columns[:-1], pa.array(kept, pa.binary()), pa.array(texts, pa.string()), pa.array(spans, pa.int64())],
+                names=[*names, "kept", "kept_text", "n_spans"])
 
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*names).schema.fields)
-    return joined.mapInArrow(cut, f"{types}, kept binary, n_spans long")
+    return joined.mapInArrow(cut, f"{types}, kept binary, kept_text string, n_spans long")
 
 
 def deduplicated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Remove every repeated string of 400 bytes from all documents."""
+    """Remove every repeated string of 400 bytes from all documents; ``text`` is what remains."""
     docs = corpus_table(spark, sf_dir, "documents", "doc_id", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return remove_repeats(docs, StageStore(spark)).select(
-        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"), "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"), F.col("kept_text").alias("text"))

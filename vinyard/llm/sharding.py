@@ -105,6 +105,6 @@ def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.xxhash64("doc_id").alias("key"),
     ))
     return assign_shards(rows, store).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("int").alias("slot"),
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )

@@ -5,7 +5,8 @@ non-space opens a piece, and a run of letters ends where the letters end. Ids
 of a text are therefore the joined ids of its space-led words, and each
 distinct word is merged once per worker process rather than at each
 occurrence. Texts with white-space runs around a space, where that rule does
-not hold, are encoded whole, as are all texts of other kinds of tokenizer.
+not hold, or that spell out an added token of the vocabulary, are encoded
+whole, as are all texts of other kinds of tokenizer.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ CACHED_WORDS = 800_000
 #: Longer words are encoded each time, so that odd texts cannot fill the cache.
 CACHED_WORD_CHARS = 48
 
-_SPACE_INSIDE_RUN = re.compile(r"\s (?:\s|$)")
+_SPACE_INSIDE_RUN = r"\s (?:\s|$)"
 _ENCODERS: dict[str, "TokenEncoder"] = {}
 
 
@@ -47,19 +48,20 @@ def _byte_letters() -> dict[int, str]:
 
 
 class TokenEncoder:
-    """Encodes batches of texts; special-token strings count as plain text."""
+    """Encodes batches of texts as the tokenizer itself does without special tokens."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
         self._space = self._letters[32]
         self._known: dict[str, bytes] = {}
         with open(path, encoding="utf-8") as file:
             config = json.load(file)
+        added = [re.escape(t["content"]) for t in config.get("added_tokens") or []]
+        self._not_by_word = re.compile("|".join([_SPACE_INSIDE_RUN, *added]))
         cut = config.get("pre_tokenizer") or {}
         self._by_word = (
             cut.get("type") == "ByteLevel" and not cut.get("add_prefix_space") and cut.get("use_regex", True)
@@ -108,7 +110,7 @@ class TokenEncoder:
         heads: list[str] = []
         for text in texts:
             text = text or ""
-            if _SPACE_INSIDE_RUN.search(text):
+            if self._not_by_word.search(text):
                 split.append(None)
                 heads.append(text)
                 continue
