@@ -37,31 +37,40 @@ def _documents(rows: DataFrame, docs: DataFrame, **new) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents written in a language that the labels know, and name it."""
+    """Keep documents written in a language that the labels know, and name it.
+    Null texts and texts without a letter have none and go."""
     found = learn_and_identify(_set_apart(docs, "doc_id", "text", "lang"))
     return _documents(found.filter(F.col("lang_pred") != UNKNOWN), docs, lang=F.col("lang_pred"))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles agree to 80 %."""
-    linked = linked_documents(docs, StageStore(spark), percent=80, size=5)
-    kept = linked.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group whose five-word shingles agree to 80 %.
+
+    Documents are told apart by id and text, so a missing or shared id loses
+    none; of repeated rows one stays, and each text without words stays.
+    """
+    key = F.xxhash64("doc_id", "text")
+    linked = linked_documents(docs.select(key.alias("doc_id"), "text"), StageStore(spark), percent=80, size=5)
+    kept = linked.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("key")).distinct()
+    keyed = docs.select(key.alias("key"), F.struct(*docs.columns).alias("own"))
+    return keyed.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("own.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take passages out that occur more than once; a character cut apart goes whole."""
+    """Take passages out that occur more than once; a character cut apart goes
+    whole. A null text stays null, and repeated rows empty each other."""
     found = remove_repeats(_set_apart(docs, "doc_id", "text"), StageStore(spark), PASSAGE_BYTES, PASSAGE_WORDS)
-    rest = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    text = F.when(F.col("n_spans") > 0, rest).otherwise(F.col("text"))
+    text = F.when(F.col("n_spans") > 0, F.col("kept_text")).otherwise(F.col("text"))
     return _documents(found, docs, text=text, n_chars=F.length(text).cast("long"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item; a missing or shared id
+    costs no other document its place."""
     items = corpus_table(spark, sf_dir, "benchmark", "item_id", "text")
-    hits = find_items(docs, items).select("doc_id").distinct()
-    return docs.join(hits, "doc_id", "left_anti").select(*docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    hits = find_items(docs.select(key.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("key")).distinct()
+    return docs.select(key.alias("key"), F.struct(*docs.columns).alias("own")).join(hits, "key", "left_anti").select("own.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
