@@ -7,14 +7,16 @@ parameters and small aggregates reach the driver.
 from __future__ import annotations
 
 import itertools
-import json
 import os
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressor, LinearRegression,
 )
@@ -23,14 +25,7 @@ from pyspark.sql import functions as F
 
 from vinyard import presets as P
 from vinyard.operators.boxcox import box_cox, inverse_box_cox
-from vinyard.operators.features import fit_global_median
-
-
-def fill_numeric(train: DataFrame, frames: dict[str, DataFrame], columns: Sequence[str]) -> dict[str, DataFrame]:
-    """Fill remaining NULL numeric features with training medians so every
-    row can be scored."""
-    model = fit_global_median(train.select(*[F.col(c).cast("double").alias(c) for c in columns]), columns)
-    return {k: model.transform(v.withColumns({c: F.col(c).cast("double") for c in columns})) for k, v in frames.items()}
+from vinyard.sources.tables import read_json, write_json
 
 
 # -- linear baseline -----------------------------------------------------------
@@ -51,11 +46,11 @@ class LinearPriceModel:
 
     def save(self, path: str) -> None:
         self.pipeline.write().overwrite().save(os.path.join(path, "pipeline"))
-        _write_json(path, {"lam": self.lam, "features": self.features})
+        write_json(_session(), os.path.join(path, "meta"), {"lam": self.lam, "features": self.features})
 
     @classmethod
     def load(cls, path: str) -> LinearPriceModel:
-        meta = _read_json(path)
+        meta = read_json(_session(), os.path.join(path, "meta"))
         return cls(PipelineModel.load(os.path.join(path, "pipeline")), meta["lam"], meta["features"])
 
 
@@ -111,11 +106,11 @@ class BoostedPriceModel:
 
     def save(self, path: str) -> None:
         self.pipeline.write().overwrite().save(os.path.join(path, "pipeline"))
-        _write_json(path, {"numeric": self.numeric, "categorical": self.categorical})
+        write_json(_session(), os.path.join(path, "meta"), {"numeric": self.numeric, "categorical": self.categorical})
 
     @classmethod
     def load(cls, path: str) -> BoostedPriceModel:
-        meta = _read_json(path)
+        meta = read_json(_session(), os.path.join(path, "meta"))
         return cls(PipelineModel.load(os.path.join(path, "pipeline")), meta["numeric"], meta["categorical"])
 
 
@@ -182,28 +177,81 @@ def feature_importance(model: BoostedPriceModel, k: int = 15) -> list[tuple[int,
 class QuantileBoostModel:
     """Friedman's gradient boosting for the alpha-quantile: each tree is fitted
     to the pinball-loss gradient and each leaf is then set to the
-    alpha-quantile of the residuals of its rows."""
+    alpha-quantile of the residuals of its rows.
+
+    A tree is a list of nodes, root first: a leaf is its value, another node is
+    [feature, threshold or list of left categories, left node, right node]."""
 
     alpha: float
     base: float
     learning_rate: float
-    trees: list[DecisionTreeRegressionModel]
-    leaf_values: list[dict[float, float]]
+    trees: list[list]
 
     def predict(self, df: DataFrame, out: str) -> DataFrame:
         """Add the prediction for a frame holding the feature vector ``_x``."""
-        score = F.lit(float(self.base))
-        cols = []
-        for i, (tree, leaves) in enumerate(zip(self.trees, self.leaf_values)):
-            leaf_col = f"_leaf{i}"
-            applied = tree.copy()
-            applied.setLeafCol(leaf_col)
-            applied.setPredictionCol(f"_tp{i}")
-            df = applied.transform(df)
-            cols += [leaf_col, f"_tp{i}"]
-            lookup = F.create_map(*[x for k, v in leaves.items() for x in (F.lit(float(k)), F.lit(float(v)))])
-            score = score + F.lit(self.learning_rate) * F.coalesce(F.try_element_at(lookup, F.col(leaf_col)), F.lit(0.0))
-        return df.withColumn(out, score).drop(*cols)
+        return predict_quantiles(df, {out: self})
+
+    def save(self, path: str) -> None:
+        write_json(_session(), path, self.__dict__)
+
+    @classmethod
+    def load(cls, path: str) -> QuantileBoostModel:
+        return cls(**read_json(_session(), path))
+
+
+def tree_nodes(tree: DecisionTreeRegressionModel, leaf_values: dict[float, float]) -> list:
+    """The nodes of a fitted tree, with new values for its leaves (numbered from the left)."""
+    nodes, leaves = [], itertools.count()
+
+    def add(node) -> int:
+        at = len(nodes)
+        nodes.append(None)
+        if node.getClass().getSimpleName() == "LeafNode":
+            nodes[at] = leaf_values.get(float(next(leaves)), 0.0)
+            return at
+        split = node.split()
+        if split.getClass().getSimpleName() == "ContinuousSplit":
+            rule = float(split.threshold())
+        else:
+            rule = [int(c) for c in split.leftCategories()]
+        left = add(node.leftChild())
+        nodes[at] = [int(split.featureIndex()), rule, left, add(node.rightChild())]
+        return at
+
+    add(tree._java_obj.rootNode())
+    return nodes
+
+
+def _tree_values(nodes: list, x: np.ndarray) -> np.ndarray:
+    """The leaf value that each row of ``x`` reaches."""
+    out = np.empty(len(x))
+    waiting = [(0, np.arange(len(x)))]
+    while waiting:
+        at, rows = waiting.pop()
+        node = nodes[at]
+        if not isinstance(node, list):
+            out[rows] = node
+            continue
+        feature, rule, left, right = node
+        values = x[rows, feature]
+        goes_left = np.isin(values, rule) if isinstance(rule, list) else values <= rule
+        waiting += [(left, rows[goes_left]), (right, rows[~goes_left])]
+    return out
+
+
+def predict_quantiles(df: DataFrame, models: dict[str, QuantileBoostModel]) -> DataFrame:
+    """Add one column for each model to a frame holding ``_x``, walking the trees of
+    all models over Arrow batches in one pass."""
+    names = list(models)
+    parts = [(m.base, m.learning_rate, m.trees) for m in models.values()]
+
+    @F.pandas_udf(", ".join(f"`{n}` double" for n in names))
+    def score(vectors: pd.Series) -> pd.DataFrame:
+        x = np.array(vectors.tolist(), dtype=float).reshape(len(vectors), -1)
+        return pd.DataFrame({name: base + rate * sum((_tree_values(t, x) for t in trees), np.zeros(len(x)))
+                             for name, (base, rate, trees) in zip(names, parts)})
+
+    return df.withColumn("_q", score(vector_to_array("_x"))).select("*", *[F.col(f"_q.{n}").alias(n) for n in names]).drop("_q")
 
 
 def fit_quantile_boost(
@@ -221,7 +269,7 @@ def fit_quantile_boost(
     base_row = work.agg(F.percentile_approx("_y", alpha, 10000).alias("q")).first()
     base = float(base_row["q"]) if base_row and base_row["q"] is not None else 0.0
     work = work.withColumn("_f", F.lit(base))
-    trees, leaf_values = [], []
+    trees = []
     for m in range(rounds):
         work = work.withColumn("_g", F.lit(alpha) - (F.col("_y") < F.col("_f")).cast("double"))
         tree = DecisionTreeRegressor(featuresCol="_x", labelCol="_g", maxDepth=depth, seed=seed + m,
@@ -236,27 +284,10 @@ def fit_quantile_boost(
         work = leafed.withColumn(
             "_f", F.col("_f") + F.lit(learning_rate) * F.coalesce(F.try_element_at(lookup, F.col("_leaf")), F.lit(0.0))
         ).drop("_leaf", "_tp", "_g")
-        trees.append(tree)
-        leaf_values.append(gammas)
+        trees.append(tree_nodes(tree, gammas))
         if checkpoint_every and (m + 1) % checkpoint_every == 0:
             work = work.checkpoint()
-    return QuantileBoostModel(alpha, base, learning_rate, trees, leaf_values)
-
-
-def save_quantile_model(model: QuantileBoostModel, path: str) -> None:
-    for i, tree in enumerate(model.trees):
-        tree.write().overwrite().save(os.path.join(path, f"tree_{i:04d}"))
-    _write_json(path, {
-        "alpha": model.alpha, "base": model.base, "learning_rate": model.learning_rate,
-        "leaf_values": [{str(k): v for k, v in lv.items()} for lv in model.leaf_values],
-    })
-
-
-def load_quantile_model(path: str) -> QuantileBoostModel:
-    meta = _read_json(path)
-    trees = [DecisionTreeRegressionModel.load(os.path.join(path, f"tree_{i:04d}")) for i in range(len(meta["leaf_values"]))]
-    leaves = [{float(k): v for k, v in lv.items()} for lv in meta["leaf_values"]]
-    return QuantileBoostModel(meta["alpha"], meta["base"], meta["learning_rate"], trees, leaves)
+    return QuantileBoostModel(alpha, base, learning_rate, trees)
 
 
 # -- grid search ---------------------------------------------------------------
@@ -314,7 +345,7 @@ def grid_search(
     return out
 
 
-# -- persistence helpers ---------------------------------------------------------
+# -- persistence ---------------------------------------------------------------------
 
 def _session():
     """The active session; threads that fit models concurrently have none of
@@ -322,20 +353,3 @@ def _session():
     from pyspark.sql import SparkSession
 
     return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
-
-
-def _write_json(path: str, obj: dict) -> None:
-    spark = _session()
-    spark.createDataFrame([(json.dumps(obj),)], "meta string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(path, "meta")
-    )
-
-
-def _read_json(path: str) -> dict:
-    spark = _session()
-    return json.loads(spark.read.text(os.path.join(path, "meta")).first()["value"])
-
-
-def pinball_loss(actual: Column, prediction: Column, alpha: float) -> Column:
-    e = actual - prediction
-    return F.when(e >= 0, F.lit(alpha) * e).otherwise(F.lit(alpha - 1.0) * e)

@@ -14,6 +14,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,9 @@ from vinyard import presets as P
 from vinyard.operators import evaluation as EV
 from vinyard.operators import models as M
 from vinyard.operators.boxcox import box_cox, fit_box_cox, inverse_box_cox
+from vinyard.operators.sale_features import SaleFeatures, fill_medians, numeric_medians
 from vinyard.operators.sampling import exact_sample
-from vinyard.plans.pipeline import SalesPipeline
+from vinyard.plans.pipeline import SalesPipeline, with_zip
 
 log = logging.getLogger("vinyard")
 
@@ -49,8 +51,9 @@ class ModelSettings:
 class PriceModels:
     """Fits, saves and loads the price models of one pipeline.
 
-    With ``saved``, the folder of models that an earlier run wrote, sales are
-    scored by those and nothing is fitted.
+    The statistics that turn sales into features are saved with the models.
+    With ``saved``, the folder that an earlier run wrote, other sales are scored
+    by both, and nothing is fitted.
     """
 
     def __init__(self, pipeline: SalesPipeline, settings: ModelSettings | None = None, saved: str | None = None):
@@ -62,17 +65,36 @@ class PriceModels:
         self._frames: dict[str, DataFrame] | None = None
         self._cache: dict[str, object] = {}
 
+    @property
+    def folder(self) -> str:
+        """Where the models and feature statistics are saved."""
+        return self.saved or self.p.store.path("models")
+
     def path(self, name: str) -> str:
-        return f"{self.saved or self.p.store.path('models')}/{name}"
+        return f"{self.folder}/{name}"
 
     # -- data ---------------------------------------------------------------
     def frames(self) -> dict[str, DataFrame]:
         if self._frames is None:
-            imputed = self.p.imputed()
-            splits = {s: imputed.where(F.col("split") == s) for s in ("train", "validate", "test")}
-            self._frames = M.fill_numeric(splits["train"], splits, self.numeric_features)
+            if self.saved:
+                rows = self.features().transform(with_zip(self.p.enriched(self.p.split_sales())))
+            else:
+                rows = fill_medians(self.p.imputed(), self.features().medians)
+            self._frames = {s: rows.where(F.col("split") == s) for s in ("train", "validate", "test")}
         return self._frames
 
+    def features(self) -> SaleFeatures:
+        """The fitted feature statistics: loaded, or those of the pipeline, saved."""
+        if "features" not in self._cache:
+            if self.saved:
+                found = SaleFeatures.load(self.spark, self.path("features"))
+            else:
+                train = self.p.imputed().where(F.col("split") == "train")
+                found = SaleFeatures(self.p.encodings(), self.p.fills(), numeric_medians(train, self.numeric_features))
+                found.save(self.spark, self.path("features"))
+            self._cache["features"] = found
+        return self._cache["features"]
+
     def has_training_rows(self) -> bool:
         """Whether the training split has a positive price. Checked on the
         cleaned sales first, so an empty cleaning result skips building the
@@ -128,7 +150,7 @@ class PriceModels:
                 alpha, name = item
                 model = M.fit_quantile_boost(data, P.TARGET, alpha, s.quantile_rounds, s.quantile_depth,
                                              s.quantile_learning_rate, bins=bins)
-                M.save_quantile_model(model, self.path(name))
+                model.save(self.path(name))
                 return name, model
 
             # The five fits are independent; submitting them together lets
@@ -146,28 +168,24 @@ class PriceModels:
         self.quantile_models()
 
     # -- scoring --------------------------------------------------------------
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add every prediction of the saved models to rows with all features."""
+        out = M.LinearPriceModel.load(self.path("linear")).predict(rows, "_linear")
+        out = M.BoostedPriceModel.load(self.path("boosted")).predict(out, "boosted")
+        out = PipelineModel.load(self.path("quantile_features")).transform(M.categorical_text(out, P.BOOSTED_CATEGORICAL))
+        out = M.predict_quantiles(out, {name: M.QuantileBoostModel.load(self.path(name)) for name in QUANTILE_COLUMNS.values()})
+        return out.withColumns({"linear": F.when(F.col("_linear") > P.LINEAR_MIN_PREDICTION, F.col("_linear")),
+                                "boosted": F.col("boosted").cast("double")})
+
     def score(self, split: str = "validate") -> DataFrame:
         """Load the saved models and add every prediction to a split."""
-        from pyspark.ml import PipelineModel
-
-        if not self.has_training_rows():
-            return self.spark.createDataFrame([], SCORE_SCHEMA)
         if not self.saved:
+            if not self.has_training_rows():
+                return self.spark.createDataFrame([], SCORE_SCHEMA)
             self.train_all()
-        linear = M.LinearPriceModel.load(self.path("linear"))
-        boosted = M.BoostedPriceModel.load(self.path("boosted"))
-        prep = PipelineModel.load(self.path("quantile_features"))
-        rows = self.frames()[split]
-        out = linear.predict(rows, "_linear")
-        out = boosted.predict(out, "boosted")
-        out = prep.transform(M.categorical_text(out, P.BOOSTED_CATEGORICAL))
-        for name in QUANTILE_COLUMNS.values():
-            out = M.load_quantile_model(self.path(name)).predict(out, name)
-        return out.select(
+        return self.predict(self.frames()[split]).select(
             F.lit(split).alias("split"), F.col(P.TARGET).cast("double").alias("actual"),
-            F.when(F.col("_linear") > P.LINEAR_MIN_PREDICTION, F.col("_linear")).alias("linear"),
-            F.col("boosted").cast("double").alias("boosted"), *QUANTILE_COLUMNS.values(),
-        )
+            "linear", "boosted", *QUANTILE_COLUMNS.values())
 
     def scored(self, split: str) -> DataFrame:
         key = f"scored:{split}"
@@ -238,9 +256,7 @@ def quantile_price_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not m.has_training_rows():
         return spark.createDataFrame([], "actual double, q30 double, q40 double, q50 double, q60 double, q70 double")
     prep, fitted = m.quantile_models()
-    out = prep.transform(M.categorical_text(m.frames()["validate"], P.BOOSTED_CATEGORICAL))
-    for name, model in fitted.items():
-        out = model.predict(out, name)
+    out = M.predict_quantiles(prep.transform(M.categorical_text(m.frames()["validate"], P.BOOSTED_CATEGORICAL)), fitted)
     out = out.select(F.col(P.TARGET).cast("double").alias("actual"), *QUANTILE_COLUMNS.values())
     names = list(QUANTILE_COLUMNS.values())
     crossing = None

@@ -21,6 +21,7 @@ from vinyard.functions import columns as C
 from vinyard.operators import cleaning, listings, registrations
 from vinyard.operators import features as FE
 from vinyard.operators.joins import enrich_by_zip, link_sales
+from vinyard.operators.sale_features import SaleEncodings, SaleFills, constant_fills, fit_encodings, fit_fills
 from vinyard.operators.sampling import stratified_split
 from vinyard.session import table_path
 from vinyard.sources.feed import read_listing_feed
@@ -50,6 +51,9 @@ class SalesPipeline:
         seed: seed of every pseudo-random choice (splits, samples).
         feed_path: the listing feed, where it is not ``listing_feed.parquet`` in
             ``tables_dir``: Parquet or CSV (also gzipped), or a glob of such files.
+        sales: cleaned sales to start from (the columns of the cleaned sales
+            table; its two composed keys are added), in place of linking and
+            cleaning listings and registrations.
     """
 
     def __init__(
@@ -60,6 +64,7 @@ class SalesPipeline:
         min_group_rows: int = P.MIN_GROUP_ROWS,
         seed: int = P.SPLIT_SEED,
         feed_path: str | None = None,
+        sales: DataFrame | None = None,
     ):
         self.spark = spark
         self.tables_dir = tables_dir
@@ -67,7 +72,9 @@ class SalesPipeline:
         self.min_group_rows = min_group_rows
         self.seed = seed
         self.feed_path = feed_path or table_path(tables_dir, "listing_feed")
+        self.sales = sales
         self._stages: dict[str, DataFrame] = {}
+        self._fitted: dict[str, object] = {}
 
     # -- helpers ---------------------------------------------------------
     def stage(self, name: str, build: Callable[[], DataFrame], save: bool = True,
@@ -165,6 +172,9 @@ class SalesPipeline:
         return cleaning.verified_rows(self.flagged(), self.linked().columns)
 
     def clean(self) -> DataFrame:
+        if self.sales is not None:
+            return with_sale_keys(self.sales)
+
         def build():
             return cleaning.clean_columns(self.flagged().where(F.col("failed_step").isNull()))
         return self.stage("clean_sales", build)
@@ -191,38 +201,31 @@ class SalesPipeline:
     def with_indices(self, df: DataFrame) -> DataFrame:
         return FE.lagged_indices(df, self.econ())
 
+    def enriched(self, derived: DataFrame) -> DataFrame:
+        """Derived sales with ZIP measures, lagged economic data and missing-list flags."""
+        return FE.missing_list_flags(self.with_indices(self.zip_measures(derived)))
+
+    def encodings(self) -> SaleEncodings:
+        if "encodings" not in self._fitted:
+            self._fitted["encodings"] = fit_encodings(self.enriched(self.train_rows()))
+        return self._fitted["encodings"]
+
+    def fills(self) -> SaleFills:
+        if "fills" not in self._fitted:
+            self._fitted["fills"] = fit_fills(with_zip(self.model_ready()).where(F.col("split") == "train"))
+        return self._fitted["fills"]
+
     def model_ready(self) -> DataFrame:
         """Splits enriched with ZIP and lagged economic data, category keys
         target-encoded and feature tags reduced to principal components, all
         fitted on the training split; written partitioned by split."""
-        def build():
-            s = FE.missing_list_flags(self.with_indices(self.zip_measures(self.split_sales())))
-            train = s.where(F.col("split") == "train")
-            encoder = FE.fit_target_encoder(train, P.TARGET_ENCODED_KEYS)
-            opt = FE.fit_tag_pca(train, FE.tag_list("hvf_optional"))
-            both = FE.fit_tag_pca(train, C.union_tags("hvf_standard", "hvf_optional"))
-            s = encoder.transform(s, P.TARGET_ENCODED_KEYS)
-            s = _scores(s, opt, FE.tag_list("hvf_optional"), "hvf_opt_comp_")
-            s = _scores(s, both, C.union_tags("hvf_standard", "hvf_optional"), "hvf_all_comp_")
-            return s
-        return self.stage("model_ready_sales", build, partition_by=["split"])
+        return self.stage("model_ready_sales", lambda: self.encodings().transform(self.enriched(self.split_sales())),
+                          partition_by=["split"])
 
     def imputed(self) -> DataFrame:
         """Model-ready splits with missing values filled from training
         statistics; written partitioned by split."""
-        def build():
-            df = simple_fills(self.model_ready())
-            key = C.composite_key("make", "model", "trim")
-            train = df.where(F.col("split") == "train")
-            modes = FE.fit_group_mode(train, key, "make_model_trim", P.MODE_FILL_COLUMNS)
-            df = modes.transform(df, key).withColumn("_mmt", key)
-            cascade = FE.fit_median_cascade(
-                df.where(F.col("split") == "train"), ["_mmt", *P.MEDIAN_FILL_LEVELS[1:]], P.MEDIAN_FILL_COLUMNS
-            )
-            df = cascade.transform(df).drop("_mmt")
-            medians = FE.fit_global_median(df.where(F.col("split") == "train"), P.ZIP_FEATURES)
-            return medians.transform(df)
-        return self.stage("imputed_sales", build, partition_by=["split"])
+        return self.stage("imputed_sales", lambda: self.fills().transform(with_zip(self.model_ready())), partition_by=["split"])
 
     def release(self) -> None:
         """Drop cached intermediate rows (written stages stay on disk)."""
@@ -231,17 +234,17 @@ class SalesPipeline:
                 df.unpersist()
 
 
-def _scores(df: DataFrame, model, tags, prefix: str) -> DataFrame:
-    if model is None:
-        for k in range(P.PCA_COMPONENTS):
-            df = df.withColumn(f"{prefix}{k}", F.lit(0.0))
-        return df
-    return model.transform(df, prefix)
+def with_sale_keys(sales: DataFrame) -> DataFrame:
+    return sales.withColumns({
+        "make_model_encode": C.composite_key("make", "model"), "make_model_trim_encode": C.composite_key("make", "model", "trim")})
+
+
+def with_zip(df: DataFrame) -> DataFrame:
+    """Sales without a ZIP take no part in fitting or validation."""
+    return df.where(F.col("zip").isNotNull())
 
 
 def simple_fills(df: DataFrame) -> DataFrame:
     """Drop sales without a ZIP; certified NULL becomes 0 and body subtype
     NULL the text 'None'."""
-    return df.where(F.col("zip").isNotNull()).withColumn(
-        "is_certified", C.fill_constant("is_certified", 0)
-    ).withColumn("body_subtype", C.fill_constant("body_subtype", "None"))
+    return constant_fills(with_zip(df))

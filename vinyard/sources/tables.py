@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,15 @@ def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
     df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(path)
 
 
+def write_json(spark: SparkSession, path: str, value) -> None:
+    """Write a small value, such as fitted parameters, as one line of JSON."""
+    spark.createDataFrame([(json.dumps(value),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def read_json(spark: SparkSession, path: str):
+    return json.loads(spark.read.text(path).first()["value"])
+
+
 class StageStore:
     """Writes job stages as Parquet under one folder and reads them back.
 
