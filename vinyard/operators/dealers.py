@@ -49,6 +49,41 @@ def active_inventory(feed: DataFrame) -> DataFrame:
     )
 
 
+def attribution_summary(attributed: DataFrame) -> DataFrame:
+    """Per dealer: the vehicles attributed to it, and the rule that decided most
+    of them (the smallest number of tied ones)."""
+    counts = attributed.groupBy("dealer_id", "rule").agg(F.count(F.lit(1)).alias("n"))
+    main = F.max(F.struct("n", -F.col("rule")))
+    return counts.groupBy("dealer_id").agg(F.sum("n").alias("vehicles"), main.alias("m")).select(
+        "dealer_id", "vehicles", (-F.col("m.col2")).alias("main_rule"), F.col("m.n").alias("main_rule_vehicles"))
+
+
+def first_sales(vehicles: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Add ``sale_date`` and ``sale_price`` to vehicles (vin, listed_day): the first
+    registration in any state on or after that day, NULL for an unsold one. Of
+    several on one day the lowest price counts.
+
+    ``vin`` must be unique. The sales are found with the matching registrations
+    alone, which are few for each vehicle."""
+    sale = F.struct(F.col("mvr_purchase_date").alias("date"), F.col("mvr_price").isNull().alias("unpriced"), F.col("mvr_price").alias("price"))
+    sold = vehicles.select("vin", "listed_day").join(registrations, "vin").where(
+        F.col("mvr_purchase_date") >= F.col("listed_day")).groupBy("vin").agg(F.min(sale).alias("sale"))
+    return vehicles.join(sold, "vin", "left").select(
+        *vehicles.columns, F.col("sale.date").alias("sale_date"), F.col("sale.price").alias("sale_price"))
+
+
+def sales_by_dealer(attributed: DataFrame, feed: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Per dealer: its vehicles, how many were sold, and the median price and
+    days from the first listing to the sale."""
+    seconds = C.epoch_seconds("status_date")
+    listed = feed.where(F.col("vin").isNotNull() & (seconds > 0)).groupBy("vin").agg(F.min(seconds).alias("listed_at"))
+    day = F.date_from_unix_date(F.floor(F.col("listed_at") / 86400).cast("int"))
+    vehicles = attributed.select("vin", "dealer_id").join(listed, "vin", "left").select("vin", "dealer_id", day.alias("listed_day"))
+    return first_sales(vehicles, registrations).groupBy("dealer_id").agg(
+        F.count(F.lit(1)).alias("vehicles"), F.count("sale_date").alias("sold"), F.median("sale_price").alias("median_price"),
+        F.median(F.datediff("sale_date", "listed_day")).alias("median_days"))
+
+
 def _words(c: Column) -> Column:
     """Lower-cased text with every run of non-alphanumerics as one space,
     padded with spaces so whole words can be found with ``contains``."""

@@ -3,7 +3,7 @@ current-listings dedup."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinyard.functions import columns as C
@@ -50,6 +50,28 @@ def ingest_report(feed: DataFrame, ingested: DataFrame) -> DataFrame:
     return before.unionByName(after)
 
 
+def asking_prices(feed: DataFrame) -> DataFrame:
+    """(vin, dealer_id, second, price): the lowest price that a dealer asked for a
+    vehicle in each second with a readable status time after 1970."""
+    second = C.epoch_seconds("status_date")
+    rows = feed.select("vin", "dealer_id", second.alias("second"), "price").dropna().where(F.col("second") > 0)
+    return rows.groupBy("vin", "dealer_id", "second").agg(F.min("price").alias("price"))
+
+
+def price_periods(prices: DataFrame) -> DataFrame:
+    """Runs of equal asking prices of each vehicle and dealer, in time order, and
+    the change from one run to the next."""
+    time = Window.partitionBy("vin", "dealer_id").orderBy("second")
+    before = prices.withColumn("before", F.lag("price").over(time))
+    starts = F.when(F.col("before").isNull() | (F.col("before") != F.col("price")), 1).otherwise(0)
+    numbered = before.withColumn("period", F.sum(starts).over(time.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    # Inside a period, only its first row has another price before it.
+    return numbered.groupBy("vin", "dealer_id", "period", "price").agg(
+        F.min("second").alias("from_time"), F.max("second").alias("to_time"),
+        F.first(F.when(F.col("before") != F.col("price"), F.col("price").cast("long") - F.col("before")), ignorenulls=True).alias("change"),
+    )
+
+
 #: The state as delivered, kept in the partitioned table's files: a folder name
 #: cannot hold an empty string.
 STATE_TEXT = "state_text"

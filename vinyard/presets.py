@@ -49,6 +49,22 @@ def struct_of(fields: list[tuple[str, str]]) -> T.StructType:
 
 FEED_SCHEMA = struct_of(FEED_FIELDS)
 
+# Columns of the feed's delivered CSV files, in file order. Those missing in
+# FEED_FIELDS are not used.
+FEED_FILE_COLUMNS = [
+    "id", "vin", "heading", "more_info", "price", "msrp", "miles", "stock_no", "year", "make", "model", "trim",
+    "vehicle_type", "body_type", "body_subtype", "drivetrain", "fuel_type", "engine", "engine_block", "engine_size",
+    "engine_measure", "engine_aspiration", "transmission", "speeds", "doors", "cylinders", "city_mpg", "highway_mpg",
+    "interior_color", "exterior_color", "base_exterior_color", "base_interior_color", "is_certified", "is_transfer",
+    "taxonomy_vin", "model_code", "scraped_at", "status_date", "first_scraped_at", "dealer_id", "source", "seller_name",
+    "street", "city", "state", "zip", "latitude", "longitude", "country", "seller_phone", "seller_email", "seller_type",
+    "listing_type", "inventory_type", "dealer_type", "car_seller_name", "car_address", "car_street", "car_city",
+    "car_state", "car_zip", "car_latitude", "car_longitude", "seller_comments", "options", "features", "photo_links",
+    "photo_url", "dom", "dom_180", "dom_active", "currency_indicator", "miles_indicator", "carfax_1_owner",
+    "carfax_clean_title", "loan_term", "loan_apr", "l_down_pay", "l_emi", "f_down_pay", "f_down_pay_per", "f_emi",
+    "lease_term", "in_transit", "in_transit_at", "in_transit_days", "high_value_features",
+]
+
 # Raw columns removed on ingest: contact data, the dealer id and the raw list
 # columns that are replaced by parsed ones.
 INGEST_DROPPED = [
