@@ -10,7 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vinyard.plans.listings import ingest_listing_feed
+from vinyard.plans.listings import ingest_csv_feed, ingest_listing_feed
 from vinyard.sources.feed import read_gzip_csv, read_typed_csv
 from vinyard.sources.tables import StageStore, read_matching, read_partitions, write_partitioned
 
@@ -36,24 +36,28 @@ def _write(folder, name, text, compress=False):
 def test_typed_csv_quotes_and_multiline(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = _write(folder, "feed.csv", CSV)
-    rows = sorted(tuple(r) for r in read_typed_csv(spark, path, SCHEMA, multiline=True).collect())
+    rows = sorted(tuple(r) for r in read_typed_csv(spark, path, SCHEMA).collect())
     assert rows == [("1", 100, 'He said "clean", one owner'), ("2", None, "plain"), ("3", 300, "two\nlines")]
 
 
-def test_csv_feed_with_more_columns_gives_the_same_listings(spark, sf001):
-    """Gzipped CSV files, with columns that the feed's schema lacks, and in another order."""
+def test_delivered_files_give_the_same_listings(spark, odd_dir):
+    """Gzipped and plain files, some with other column orders, beside a file that is none of them."""
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    feed = spark.read.parquet(f"{sf001}/listing_feed.parquet").where("id is not null").orderBy("id").limit(200)
-    # In these files an empty text is a missing one, and a line is a record.
-    feed = feed.select(*[F.when(F.col(c) != "", F.regexp_replace(c, r"[\r\n]", " ")).alias(c) if t == "string" else F.col(c)
-                         for c, t in feed.dtypes])
-    feed.write.parquet(f"{folder}/feed.parquet")
-    wider = feed.select("heading", F.lit("x").alias("more_info"), *[c for c in reversed(feed.columns) if c != "heading"])
-    wider.repartition(3).write.option("header", True).option("escape", '"').option("compression", "gzip").option(
-        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{folder}/feed_csv")
+    feed = spark.read.parquet(f"{odd_dir}/listing_feed.parquet").orderBy("id", "scraped_at").limit(300)
+    # Made-up comments that a careless reader would split, trim or lose.
+    texts = ['a "quoted" word', "two\nlines\r\nand a third", " spaces ", "back\\slash, comma", "", None, '"', "\ttab\t", "ü|é"]
+    pick = F.array(*[F.lit(t) for t in texts])[F.pmod(F.xxhash64("id"), F.lit(len(texts))).cast("int")]
+    feed.withColumn("seller_comments", pick).withColumn("city_mpg", F.lit(130)).write.parquet(f"{folder}/feed.parquet")
+    feed = spark.read.parquet(f"{folder}/feed.parquet")
+    options = dict(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    half = F.pmod(F.xxhash64("scraped_at"), F.lit(2)) == 0
+    feed.where(half).select("heading", F.lit("x").alias("more_info"), *[c for c in reversed(feed.columns) if c != "heading"]).repartition(
+        3).write.options(compression="gzip", **options).csv(f"{folder}/feed/a")
+    feed.where(~half).repartition(2).write.options(**options).csv(f"{folder}/feed/b")
+    _write(f"{folder}/feed/b", "readme.txt", "not a feed")
     want = ingest_listing_feed(spark, folder, f"{folder}/feed.parquet")
-    got = ingest_listing_feed(spark, folder, f"{folder}/feed_csv/part-*.csv.gz")
-    assert got.schema == want.schema and want.count() == 200
+    got = ingest_csv_feed(spark, f"{folder}/feed/*/part-*.csv*")
+    assert got.dtypes == want.dtypes and got.count() == want.count() == 300
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
