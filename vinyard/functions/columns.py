@@ -229,11 +229,6 @@ def fill_constant(c, value) -> Column:
     return F.coalesce(_col(c), F.lit(value))
 
 
-def join_tokens(c) -> Column:
-    """List items joined by single spaces; NULL gives empty text."""
-    return F.coalesce(F.array_join(_col(c), " "), F.lit(""))
-
-
 def seeded_hash(seed: int, *cols) -> Column:
     """Deterministic pseudo-random 64-bit value of a row, for a given seed."""
     return F.xxhash64(F.lit(int(seed)), *[_col(c) for c in cols])

@@ -15,15 +15,6 @@ def round_half_even(c: Column, decimals: int) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
-def table_counts(df: DataFrame, predicates: dict[str, Column] | None = None, by: Sequence[str] | None = None) -> DataFrame:
-    """Row count, column count and predicate-match counts, overall or per group."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for name, pred in (predicates or {}).items():
-        aggs.append(F.count_if(F.coalesce(pred, F.lit(False))).alias(name))
-    out = df.groupBy(*(by or [])).agg(*aggs)
-    return out.withColumn("columns", F.lit(len(df.columns)))
-
-
 def match_rates(listing_rows: DataFrame, registration_rows: DataFrame, linked_rows: DataFrame) -> DataFrame:
     """Linked rows relative to each side, to two places; can exceed 1."""
     sides = (
@@ -42,19 +33,6 @@ def match_rates(listing_rows: DataFrame, registration_rows: DataFrame, linked_ro
     )
 
 
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    """Frequency of each non-NULL value, largest first."""
-    return df.where(F.col(col).isNotNull()).groupBy(col).count().orderBy(F.desc("count"), col)
-
-
-def distinct_values(df: DataFrame, col: str, count: bool = False):
-    """Distinct values (NULL included) or, with ``count``, the number of
-    distinct non-NULL values as a one-row DataFrame."""
-    if count:
-        return df.agg(F.count_distinct(col).alias("distinct"))
-    return df.select(col).distinct()
-
-
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFrame:
     """Linearly interpolated quantiles (position p * (n - 1)), one row per
     probability, with the number of non-NULL values used.

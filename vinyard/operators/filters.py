@@ -20,10 +20,6 @@ def keep(df: DataFrame, cond: Column) -> DataFrame:
     return df.where(F.coalesce(cond, F.lit(False)))
 
 
-def require_present(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.dropna(subset=list(cols))
-
-
 def in_range(c: Column, lo=None, hi=None) -> Column:
     cond = F.lit(True)
     if lo is not None:
@@ -33,26 +29,6 @@ def in_range(c: Column, lo=None, hi=None) -> Column:
     return cond
 
 
-def keep_in_range(df: DataFrame, col: str, lo=None, hi=None) -> DataFrame:
-    """Inclusive bounds, either optional; a NULL value is dropped."""
-    return keep(df, in_range(F.col(col), lo, hi))
-
-
-def keep_values(df: DataFrame, col: str, values: Sequence) -> DataFrame:
-    """Keep listed values; NULL is dropped."""
-    return keep(df, F.col(col).isin(list(values)))
-
-
-def reject_values(df: DataFrame, col: str, values: Sequence) -> DataFrame:
-    """Drop listed values; NULL is kept."""
-    return reject(df, F.col(col).isin(list(values)))
-
-
-def require_agreement(df: DataFrame, a: str, b: str) -> DataFrame:
-    """Keep rows where ``a == b``; a NULL on either side is dropped."""
-    return keep(df, F.col(a) == F.col(b))
-
-
 def mileage_gap_too_large(miles: Column, reference: Column, max_diff: float) -> Column:
     """True when the gap exceeds ``max_diff`` and the listing miles are known
     and nonzero; NULL operands never count as a failure."""
@@ -67,27 +43,6 @@ def day_gap(purchase_date: Column, status_seconds: Column) -> Column:
     return F.floor((purchase_seconds - status_seconds) / F.lit(86400))
 
 
-def within_tolerance(df: DataFrame, a: str, b: str, max_diff: float = 26000) -> DataFrame:
-    """Drop rows whose ``a``/``b`` gap exceeds ``max_diff`` unless ``b`` is 0 or missing."""
-    return df.where(~mileage_gap_too_large(F.col(b), F.col(a), max_diff))
-
-
-def within_days(df: DataFrame, date_col: str, seconds_col: str, days: int = 365) -> DataFrame:
-    """Drop rows whose floored day gap exceeds ``days`` in absolute value; NULL passes."""
-    return reject(df, F.abs(day_gap(F.col(date_col), F.col(seconds_col))) > days)
-
-
-def drop_rare_groups(df: DataFrame, key: Sequence[str], min_count: int) -> DataFrame:
-    """Drop rows of groups with fewer than ``min_count`` rows.
-
-    The counts are a partial aggregate (a hot key costs nothing extra), and
-    the rare keys are removed with an anti join.
-    """
-    counts = df.groupBy(*key).count()
-    rare = counts.where(F.col("count") < min_count).drop("count")
-    return df.join(rare, on=list(key), how="left_anti")
-
-
 def first_failing_rule(rules: Sequence[tuple[int, Column]]) -> Column:
     """Number of the first rule whose drop condition is true, else NULL.
 

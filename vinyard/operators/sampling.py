@@ -22,13 +22,6 @@ def _row_hash(df: DataFrame, seed: int, cols: Sequence[str] | None = None) -> Co
     return seeded_hash(seed, *(cols or df.columns))
 
 
-def top_k(df: DataFrame, order: Sequence[Column], k: int | None = None) -> DataFrame:
-    """Sort by ``order`` (give a full tie-break), optionally keeping ``k`` rows.
-    With ``k`` Spark keeps a top-k per task and merges them."""
-    out = df.orderBy(*order)
-    return out.limit(k) if k is not None else out
-
-
 def sample_rows(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, for a small fixed
     ``n``: each task keeps its ``n`` smallest hashes and these are merged."""
