@@ -1,9 +1,10 @@
-"""Physical plans: partition pruning, the broadcast lexicon, and no Python
+"""Physical plans: partition pruning, lemmas without a shuffle, and no Python
 evaluation in jobs that Spark expresses natively."""
 
 from __future__ import annotations
 
 from vinyard.operators import listings as L
+from vinyard.operators import text as X
 from vinyard.plans import cleaning, dealers, text
 from vinyard.plans.pipeline import SalesPipeline
 
@@ -25,10 +26,16 @@ def test_sales_report_reads_only_its_columns(spark, sf001):
         assert column not in plan
 
 
-def test_lemmatize_broadcasts_the_lexicon(spark, sf001):
-    plan = _plan(text.lemmatize_comments(spark, sf001))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    assert "EvalPython" not in plan
+def test_lemmas_move_no_rows(spark, sf001):
+    words = text.remove_stopwords(spark, sf001).selectExpr("id", "tokens", "tokens AS more")
+    lemmas = X.lemma_table(SalesPipeline(spark, sf001).table("lexicon"))
+    lines = _plan(X.lemmatize(words, ["tokens", "more"], lemmas)).splitlines()
+    # A colon leads the operators of the lexicon's subquery.
+    own = [line for line in lines if not line.lstrip().startswith(":")]
+    assert "_lemmas_" not in "".join(lines)  # the table is not a column of any row
+    assert "Generate" not in "".join(lines) and "EvalPython" not in "".join(lines)
+    assert any("Scan" in line for line in own)
+    assert not any("Exchange" in line or "Join" in line for line in own)
 
 
 def test_dealer_and_text_jobs_stay_in_the_jvm(spark, sf001):
