@@ -8,9 +8,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import PCAModel
 from pyspark.sql import functions as F
 
 from vinyard.operators import features as FE
+from vinyard.operators.components import leading_components
 from vinyard.operators.sampling import stratified_split
 
 
@@ -52,7 +54,8 @@ def test_tag_indicators(spark):
     assert got == [[0, 1], [0, 0], [0, 0]]
 
 
-def test_tag_pca_matches_numpy(spark):
+@pytest.mark.parametrize("square_tags", [FE.SQUARE_TAGS, 0])
+def test_tag_pca_matches_numpy(spark, square_tags):
     rng = np.random.default_rng(9)
     tags = [f"t{i}" for i in range(6)]
     probs = np.array([0.8, 0.5, 0.3, 0.2, 0.1, 0.6])
@@ -63,7 +66,7 @@ def test_tag_pca_matches_numpy(spark):
             chosen.append(chosen[0])  # a repeat counts once
         lists.append((chosen,))
     df = spark.createDataFrame(lists, "tags array<string>")
-    model = FE.fit_tag_pca(df, F.col("tags"), k=3)
+    model = FE.fit_tag_pca(df, F.col("tags"), k=3, square_tags=square_tags)
     kept = [set(x[0]) for x in lists if x[0]]
     vocab = sorted(set().union(*kept))
     assert model.vocabulary == vocab
@@ -83,6 +86,30 @@ def test_tag_pca_matches_numpy(spark):
     assert all(r["pc0"] == 0.0 for r, raw in zip(scores, lists) if not raw[0])
 
 
+def test_components_by_products_match_eigenvalues():
+    rng = np.random.default_rng(3)
+    factors = rng.normal(size=(300, 300)) * np.linspace(1, 0.2, 300)
+    matrix = factors @ factors.T
+    values, vectors = leading_components(matrix.__matmul__, 300, 5)
+    expected, directions = np.linalg.eigh(matrix)
+    assert values == pytest.approx(expected[::-1][:5], rel=1e-9)
+    assert np.abs((vectors * directions[:, ::-1][:, :5]).sum(0)) == pytest.approx(np.ones(5), abs=1e-9)
+
+
+def test_tag_pca_of_many_tags(spark, tmp_path):
+    """100,000 tags, each beside one of two common ones: the first component tells these apart."""
+    rows = spark.range(200_000).selectExpr(
+        "array(concat('t', id % 100000), IF(id % 3 = 0, 'left', 'right'), CAST(NULL AS string)) AS tags")
+    model = FE.fit_tag_pca(rows, F.col("tags"), k=1)
+    loadings = dict(zip(model.vocabulary, model.loadings[0]))
+    assert len(loadings) == 100_002
+    assert abs(loadings["left"]) == pytest.approx(0.5 ** 0.5, abs=1e-3) and loadings["left"] == pytest.approx(-loadings["right"], abs=1e-3)
+    model.projection.write().save(str(tmp_path / "projection"))
+    model.projection = PCAModel.load(str(tmp_path / "projection"))
+    scores = [r["pc0"] for r in model.transform(rows.limit(6), "pc", components=1).collect()]
+    assert max(scores) - min(scores) == pytest.approx(2 ** 0.5, abs=1e-2)
+
+
 def test_stratified_split_sizes(spark):
     rows = [("big", i) for i in range(1000)] + [("small", i) for i in range(7)] + [("one", 0)]
     df = spark.createDataFrame(rows, "stratum string, i int")

@@ -8,17 +8,24 @@ statistics tables; ``transform`` applies them to any rows with joins, so held
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml.common import _py2java
 from pyspark.ml.feature import PCA, CountVectorizerModel, PCAModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinyard import presets as P
 from vinyard.functions import columns as C
+from vinyard.operators.components import coded_lists, covariance_product, leading_components
 
+#: Most distinct tags whose covariance is kept as one square matrix.
+SQUARE_TAGS = 2_000
 
 
 def _empty_tags() -> Column:
@@ -285,39 +292,45 @@ def _tag_vectors(df: DataFrame, vocabulary: list[str]) -> DataFrame:
     return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_tags", outputCol="_x", binary=True).transform(df)
 
 
-def fit_tag_pca(train: DataFrame, tag_expr: Column, k: int = P.PCA_COMPONENTS) -> TagPCAModel | None:
+def fit_tag_pca(train: DataFrame, tag_expr: Column, k: int = P.PCA_COMPONENTS, square_tags: int = SQUARE_TAGS) -> TagPCAModel | None:
     """Centred PCA of the 0/1 tag matrix of the fitting rows that have tags.
 
-    The covariance is accumulated by Spark over sparse indicator vectors;
-    only the (tags x tags) matrix reaches the driver for the eigen
-    decomposition. Each component's largest-magnitude loading is made
-    positive so results are reproducible.
+    Spark ML accumulates the covariance of up to ``square_tags`` tags as a
+    square matrix; with more tags the components are found from products with
+    it. Each component's largest-magnitude loading is made positive so results
+    are reproducible.
     """
     rows = train.select(F.array_distinct(tag_list(tag_expr)).alias("_tags")).where(F.size("_tags") > 0)
-    vocab = [r["tag"] for r in rows.select(F.explode("_tags").alias("tag")).distinct().orderBy("tag").collect()]
-    if len(vocab) < 1:
-        return None
-    vec = _tag_vectors(rows, vocab)
-    n_comp = min(k, len(vocab))
     n = rows.count()
     if n < 2:
         return None
-    shares = {r["tag"]: r["rows"] / n for r in rows.select(F.explode("_tags").alias("tag")).groupBy("tag").agg(
-        F.count(F.lit(1)).alias("rows")).collect()}
-    means = [shares.get(t, 0.0) for t in vocab]
-    model = PCA(k=n_comp, inputCol="_x", outputCol="_p").fit(vec)
-    pc = model.pc.toArray()  # vocab x components
-    loadings, offsets, signs = [], [], []
-    for j in range(n_comp):
-        col = [float(v) for v in pc[:, j]]
-        big = max(range(len(col)), key=lambda i: (abs(col[i]), -i))
-        sign = -1.0 if col[big] < 0 else 1.0
-        signs.append(sign)
-        col = [sign * v for v in col]
-        loadings.append(col)
-        offsets.append(sum(m * v for m, v in zip(means, col)))
-    explained = [float(v) for v in model.explainedVariance.toArray()]
-    return TagPCAModel(vocab, loadings, model, signs, offsets, explained, tag_expr)
+    counted = sorted(rows.select(F.explode("_tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("rows")).collect())
+    vocab = [r["tag"] for r in counted]
+    means = np.array([r["rows"] for r in counted]) / n
+    n_comp = min(k, len(vocab))
+    if len(vocab) <= square_tags:
+        model = PCA(k=n_comp, inputCol="_x", outputCol="_p").fit(_tag_vectors(rows, vocab))
+    else:
+        model = _many_tag_pca(rows, vocab, means, n, n_comp)
+    found = model.pc.toArray()  # vocab x components
+    signs = np.where(found[np.abs(found).argmax(axis=0), np.arange(n_comp)] < 0, -1.0, 1.0)
+    loadings = (found * signs).T
+    return TagPCAModel(vocab, loadings.tolist(), model, signs.tolist(), (loadings @ means).tolist(),
+                       model.explainedVariance.toArray().tolist(), tag_expr)
+
+
+def _many_tag_pca(rows: DataFrame, vocab: list[str], means: np.ndarray, n: int, k: int) -> PCAModel:
+    """The same projection as Spark ML fits, found without a tags x tags matrix."""
+    lists = coded_lists(rows, vocab).persist()
+    values, vectors = leading_components(covariance_product(lists, means, n), len(vocab), k)
+    lists.unpersist()
+    total = (means * (1 - means)).sum() * n / (n - 1)
+    shares = values / total if total else np.zeros(k)
+    model = PCAModel._create_from_java_class(
+        "org.apache.spark.ml.feature.PCAModel", f"tag_components_{uuid.uuid4().hex[:12]}",
+        _py2java(rows.sparkSession.sparkContext, DenseMatrix(len(vocab), k, vectors.ravel(order="F"))),
+        _py2java(rows.sparkSession.sparkContext, DenseVector(shares)))
+    return model._set(k=k, inputCol="_x", outputCol="_p")
 
 
 def explained_variance_table(spark, matrix: str, model: TagPCAModel | None) -> DataFrame:
