@@ -16,17 +16,14 @@ import numpy as np
 VALUES = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1], dtype=np.int64)
 WIDTHS = 60 // VALUES
 BLOCK = 240
+_POWERS = np.uint64(1) << np.arange(61, dtype=np.uint64)
 
 
 def _widths(values: np.ndarray) -> np.ndarray:
     """Bits of each value; 61 where a word cannot hold it."""
-    bits = np.zeros(len(values), dtype=np.uint8)
-    high, top = values.copy(), int(values.max(initial=0))
-    while top:
-        bits += high > 0
-        high >>= np.uint64(1)
-        top >>= 1
-    return np.minimum(bits, 61).astype(np.uint8)
+    if values.max(initial=0) < 1 << 53:  # doubles hold these exactly
+        return np.frexp(values.astype(np.float64))[1].astype(np.uint8)
+    return np.searchsorted(_POWERS, values, side="right").astype(np.uint8)
 
 
 def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,14 +36,21 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # that all fit, none beyond the block's end.
     grid = np.full(blocks * BLOCK + 60, 255, dtype=np.uint8)
     grid[:n] = bits
-    left = np.minimum(BLOCK - np.arange(blocks * BLOCK) % BLOCK, n - np.arange(blocks * BLOCK))
-    selector = np.zeros(blocks * BLOCK, dtype=np.uint8)
-    widest, reach = grid.copy(), 1
+    left = np.tile(np.arange(BLOCK, 0, -1, dtype=np.uint8), blocks)
+    left[n:] = 0
+    if n % BLOCK:
+        left[n - n % BLOCK:n] = np.arange(n % BLOCK, 0, -1)
+    # Where more values fit, fewer do too: the number of fitting selectors tells the best.
+    fitting = np.zeros(blocks * BLOCK, dtype=np.uint8)
+    widest, reach = grid, 1
     for k in range(len(VALUES) - 1, 0, -1):
-        while reach < VALUES[k]:
-            widest[: len(grid) - reach] = np.maximum(widest[: len(grid) - reach], grid[reach:])
-            reach += 1
-        selector[(widest[: len(selector)] <= WIDTHS[k]) & (left >= VALUES[k])] = k
+        # No run is more than twice as long as the one before, so two of those cover it.
+        step = VALUES[k] - reach
+        if step:
+            widest[:-step] = np.maximum(widest[:-step], widest[step:])
+            reach = VALUES[k]
+        fitting += (widest[: len(fitting)] <= WIDTHS[k]) & (left >= VALUES[k])
+    selector = np.where(fitting > 0, len(VALUES) - fitting, 0)
     # All blocks take their next word at once.
     at, end = np.arange(blocks) * BLOCK, np.minimum(np.arange(1, blocks + 1) * BLOCK, n)
     starts, owners = [], []
@@ -65,8 +69,10 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             words[rows] |= np.arange(rows.sum(), dtype=np.uint64)
             continue
         first = starts[rows]
+        packed = words[rows]
         for j in range(VALUES[k]):
-            words[rows] |= values[first + j] << np.uint64(j * WIDTHS[k])
+            packed |= values[first + j] << np.uint64(j * WIDTHS[k])
+        words[rows] = packed
     return words, np.searchsorted(starts, np.arange(blocks) * BLOCK), values[starts[chosen == 0]]
 
 

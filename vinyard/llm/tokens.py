@@ -23,7 +23,7 @@ CACHED_WORDS = 800_000
 #: Longer words are encoded each time, so that odd texts cannot fill the cache.
 CACHED_WORD_CHARS = 48
 
-_SPACE_INSIDE_RUN = r"\s (?:\s|$)"
+_SPACE_INSIDE_RUN = re.compile(r"\s (?:\s|$)")
 _ENCODERS: dict[str, "TokenEncoder"] = {}
 
 
@@ -60,8 +60,7 @@ class TokenEncoder:
         self._known: dict[str, bytes] = {}
         with open(path, encoding="utf-8") as file:
             config = json.load(file)
-        added = [re.escape(t["content"]) for t in config.get("added_tokens") or []]
-        self._not_by_word = re.compile("|".join([_SPACE_INSIDE_RUN, *added]))
+        self._added = [t["content"] for t in config.get("added_tokens") or []]
         cut = config.get("pre_tokenizer") or {}
         self._by_word = (
             cut.get("type") == "ByteLevel" and not cut.get("add_prefix_space") and cut.get("use_regex", True)
@@ -86,7 +85,8 @@ class TokenEncoder:
         mixed = []
         for word in words:
             if word.isalpha():
-                fresh[word] = self._letters_only(word)
+                if word not in fresh:
+                    fresh[word] = self._letters_only(word)
             elif word[-1:] in (".", ",") and word[:-1].isalpha():
                 stem = word[:-1]
                 ids = self._known.get(stem) or fresh.get(stem)
@@ -110,7 +110,7 @@ class TokenEncoder:
         heads: list[str] = []
         for text in texts:
             text = text or ""
-            if self._not_by_word.search(text):
+            if _SPACE_INSIDE_RUN.search(text) or any(token in text for token in self._added):
                 split.append(None)
                 heads.append(text)
                 continue
