@@ -36,8 +36,9 @@ def reject_dealer_transfers(df: DataFrame, prev: str = "PrevOwnerType", owner: s
     return reject(df, (F.col(prev) == "DEALER") & (F.col(owner) == "DEALER"))
 
 
-def harmonize_oh(df: DataFrame) -> DataFrame:
-    return reject_dealer_transfers(df).select(
+def oh_titles(df: DataFrame) -> DataFrame:
+    """Ohio title records in the common layout, dealer transfers included."""
+    return df.select(
         F.col("VIN").alias("vin"),
         C.parse_date(_s("PurchaseDate")).alias("mvr_purchase_date"),
         F.col("PurchasePrice").try_cast("double").alias("mvr_price"),
@@ -50,6 +51,10 @@ def harmonize_oh(df: DataFrame) -> DataFrame:
     )
 
 
+def harmonize_oh(df: DataFrame) -> DataFrame:
+    return oh_titles(reject_dealer_transfers(df))
+
+
 def harmonize_tn(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("vin").alias("vin"),
@@ -92,6 +97,11 @@ def harmonize_registrations(tx: DataFrame, oh: DataFrame, tn: DataFrame) -> Data
     return latest_registration(stack_sources([harmonize_tx(tx), harmonize_oh(oh), harmonize_tn(tn)]))
 
 
+def all_titles(tx: DataFrame, oh: DataFrame, tn: DataFrame) -> DataFrame:
+    """Every title record of the three states in one layout, superseded ones and dealer transfers included."""
+    return stack_sources([harmonize_tx(tx), oh_titles(oh), harmonize_tn(tn)])
+
+
 def registration_parse_failures(tx: DataFrame, oh: DataFrame, tn: DataFrame) -> DataFrame:
     """One row per (source row, failed check) for purchase dates and TN
     model years, before any filtering."""

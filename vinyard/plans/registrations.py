@@ -52,7 +52,8 @@ def _sql_int(expr: str) -> str:
     return f"CASE WHEN regexp_full_match({expr}, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim({expr}) AS INTEGER) END"
 
 
-HARMONIZED_REGISTRATIONS_SQL = f"""
+def _stacked_sql(ohio_rows: str = "") -> str:
+    return f"""
 WITH tx AS (
   SELECT VIN AS vin,
          {_sql_date("regexp_replace(CAST(SALE_DATE AS VARCHAR), '^''|''$', '', 'g')")} AS mvr_purchase_date,
@@ -73,8 +74,7 @@ oh AS (
          CASE WHEN CAST(TitleType AS VARCHAR) IN ('SALVAGE', 'SALVAGE REPLACEMENT', 'SALVAGE DUPLICATE')
               THEN 'Yes' ELSE 'No' END AS mvr_salvage,
          'OH' AS mvr_state
-  FROM oh_registrations
-  WHERE NOT coalesce(PrevOwnerType = 'DEALER' AND OwnerType = 'DEALER', false)),
+  FROM oh_registrations {ohio_rows}),
 tn AS (
   SELECT vin, {_sql_date("CAST(purchase_date AS VARCHAR)")} AS mvr_purchase_date,
          TRY_CAST(price AS DOUBLE) AS mvr_price, CAST(make AS VARCHAR) AS mvr_make,
@@ -82,15 +82,21 @@ tn AS (
          CASE CAST(odometer_type AS VARCHAR) WHEN '0' THEN 'Actual' WHEN '8' THEN 'Not Actual'
               WHEN '9' THEN 'Exceeds Limits' ELSE 'Unknown' END AS mvr_odometer_brand,
          'Unknown' AS mvr_salvage, 'TN' AS mvr_state
-  FROM tn_registrations),
-stacked AS (SELECT * FROM tx UNION ALL SELECT * FROM oh UNION ALL SELECT * FROM tn),
-ranked AS (
+  FROM tn_registrations)
+SELECT * FROM tx UNION ALL SELECT * FROM oh UNION ALL SELECT * FROM tn
+"""
+
+
+# Every title record; and the latest of each state and VIN without Ohio's dealer transfers.
+TITLE_RECORDS_SQL = _stacked_sql()
+HARMONIZED_REGISTRATIONS_SQL = f"""
+WITH ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY mvr_state, vin
     ORDER BY mvr_purchase_date DESC NULLS LAST, mvr_price DESC NULLS LAST, mvr_mileage DESC NULLS LAST,
              mvr_make ASC NULLS LAST, mvr_model_year ASC NULLS LAST, mvr_odometer_brand ASC NULLS LAST,
              mvr_salvage ASC NULLS LAST) AS rn
-  FROM stacked)
+  FROM ({_stacked_sql("WHERE NOT coalesce(PrevOwnerType = 'DEALER' AND OwnerType = 'DEALER', false)")}))
 SELECT vin, mvr_purchase_date, mvr_price, mvr_make, mvr_mileage, mvr_model_year, mvr_odometer_brand,
        mvr_salvage, mvr_state
 FROM ranked WHERE rn = 1
