@@ -4,26 +4,25 @@ import random
 
 import numpy as np
 
-from vinyard.llm.language_id import Lattice, learn_and_identify, read_pieces
+from vinyard.llm.language_id import Lattice, Pieces, learn_and_identify, read_pieces
 from vinyard.llm.tokens import tokenizer_file
 
 
 def test_forward_pass_sums_all_segmentations():
-    pieces = np.array(sorted(int.from_bytes(p, "big") for p in (b"a", b"b", b"ab", b"ba", b"aba")), dtype=np.uint64)
+    pieces = Pieces({b"a", b"b", b"ab", b"ba", b"aba", b"babababababa"})
     chances = np.random.default_rng(1).random((len(pieces), 2))
-    value = {int(p): chances[i] for i, p in enumerate(pieces)}
+    value = dict(zip(pieces.texts, chances))
 
     def total(word):
         if not word:
             return np.ones(2)
-        return sum((value[int.from_bytes(word[:k], "big")] * total(word[k:])
-                    for k in range(1, len(word) + 1) if int.from_bytes(word[:k], "big") in value), np.zeros(2))
+        return sum((value[word[:k]] * total(word[k:]) for k in range(1, len(word) + 1) if word[:k] in value), np.zeros(2))
 
-    words = [b"a", b"abab", b"ba", b"aabab"]
+    words = [b"a", b"abab", b"ba", b"aabab", b"abababababababb"]
     assert np.allclose(np.exp(Lattice(words, pieces).log_chances(chances)), [total(w) for w in words])
     # Expected lengths of the pieces used add up to the word.
     used = Lattice([b"abab"], pieces).expected(chances[:, 0], np.ones(1))
-    assert np.isclose(used @ [len(int(p).to_bytes(8, "big").lstrip(b"\0")) for p in pieces], 4)
+    assert np.isclose(used @ [len(p) for p in pieces.texts], 4)
 
 
 def test_held_out_texts_and_odd_ones(spark):
@@ -44,5 +43,8 @@ def test_no_labels(spark):
     assert [r["lang_pred"] for r in learn_and_identify(rows).collect()] == ["und"]
 
 
-def test_vocabulary_holds_every_byte():
-    assert set(range(1, 256)) <= set(read_pieces(tokenizer_file("byte_bpe_multi_50k.tiktoken")).tolist())
+def test_vocabulary_is_whole():
+    """Every byte and every piece has a key of its own, long pieces included."""
+    pieces = read_pieces(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    assert {bytes([b]) for b in range(256)} <= set(pieces.texts)
+    assert len(np.unique(pieces.keys)) == len(pieces) and pieces.longest > 8

@@ -26,7 +26,6 @@ from vinyard.llm.tokens import tokenizer_file
 
 UNKNOWN = "und"
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-PIECE_BYTES = 8
 #: Longer words are scored in stretches of so many bytes.
 WORD_BYTES = 32
 #: Labelled documents of each language that the model is fitted on, at most.
@@ -39,6 +38,8 @@ CACHED_WORDS = 250_000
 
 #: ASCII letters lowered, every other ASCII character a space, other bytes kept.
 _LETTERS = bytes(b if b > 127 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
+#: An odd multiplier with well-mixed bits, for 64-bit keys of byte strings.
+_MIX = 0x9E3779B97F4A7C15
 _ASCII_LETTER = re.compile("[A-Za-z]")
 
 
@@ -54,33 +55,53 @@ def words_of(text: str | None) -> list[bytes]:
     return words
 
 
-def read_pieces(path: str) -> np.ndarray:
-    """Pieces of up to eight bytes as sorted integers, last byte lowest."""
+class Pieces:
+    """A vocabulary of byte strings as sorted 64-bit keys. A string's key is a
+    polynomial in its bytes, so a lattice can extend it byte by byte to the front."""
+
+    def __init__(self, pieces: set[bytes]):
+        self.longest = max(map(len, pieces))
+        keyed = sorted((self.key(p), p) for p in pieces)
+        self.keys = np.array([k for k, _ in keyed], dtype=np.uint64)
+        self.texts = [p for _, p in keyed]
+
+    @staticmethod
+    def key(piece: bytes) -> int:
+        value = 0
+        for b in piece:
+            value = (value * _MIX + b + 1) % 2**64
+        return value
+
+    def __len__(self) -> int:
+        return len(self.keys)
+
+
+def read_pieces(path: str) -> Pieces:
+    """All pieces of a vocabulary file, and every single byte."""
     with open(path, "rb") as file:
-        pieces = {base64.b64decode(line.split()[0]) for line in file if line.strip()}
-    pieces |= {bytes([b]) for b in range(1, 256)}
-    return np.array(sorted(int.from_bytes(p, "big") for p in pieces if len(p) <= PIECE_BYTES and p[0]), dtype=np.uint64)
+        return Pieces({base64.b64decode(line.split()[0]) for line in file if line.strip()} | {bytes([b]) for b in range(256)})
 
 
 class Lattice:
     """All pieces inside each of many words, by the places where they end."""
 
-    def __init__(self, words: list[bytes], pieces: np.ndarray):
+    def __init__(self, words: list[bytes], pieces: Pieces):
         order = sorted(range(len(words)), key=lambda i: -len(words[i]))
         self.order = np.array(order, dtype=np.int64)
         self.lengths = np.array([len(words[i]) for i in order], dtype=np.int64)
         width = int(self.lengths.max(initial=0))
         data = np.frombuffer(b"".join(words[i].ljust(width, b"\0") for i in order), dtype=np.uint8)
-        data = data.reshape(len(words), width).astype(np.uint64)
+        data = data.reshape(len(words), width).T.astype(np.uint64) + np.uint64(1)
+        powers = [np.uint64(pow(_MIX, k, 2**64)) for k in range(pieces.longest)]
         #: (start, end, rows, piece): words are sorted, so the first ones are long enough.
         self.arcs = []
         for end in range(1, width + 1):
             n = int(np.searchsorted(-self.lengths, -end, side="right"))
             value = np.zeros(n, dtype=np.uint64)
-            for start in range(end - 1, max(-1, end - PIECE_BYTES - 1), -1):
-                value = value | data[:n, start] << np.uint64(8 * (end - start - 1))
-                at = np.minimum(np.searchsorted(pieces, value), len(pieces) - 1)
-                rows = np.flatnonzero(pieces[at] == value)
+            for start in range(end - 1, max(-1, end - pieces.longest - 1), -1):
+                value = value + data[start, :n] * powers[end - start - 1]
+                at = np.minimum(np.searchsorted(pieces.keys, value), len(pieces) - 1)
+                rows = np.flatnonzero(pieces.keys[at] == value)
                 if len(rows):
                     self.arcs.append((start, end, rows.astype(np.int32), at[rows].astype(np.int32)))
 
@@ -113,7 +134,7 @@ class Lattice:
         return used
 
 
-def fit_language(texts: list[str], pieces: np.ndarray, rounds: int = FIT_ROUNDS) -> np.ndarray:
+def fit_language(texts: list[str], pieces: Pieces, rounds: int = FIT_ROUNDS) -> np.ndarray:
     """Piece probabilities of one language."""
     words = Counter(w for t in texts for w in words_of(t))
     parts = [(Lattice(list(words)[i:i + BATCH_WORDS], pieces), np.array(list(words.values())[i:i + BATCH_WORDS], dtype=float))
