@@ -51,6 +51,8 @@ class TokenEncoder:
     """Encodes batches of texts as the tokenizer itself does without special tokens."""
 
     def __init__(self, path: str):
+        # Spark runs a task on every core; threads of the library's own would only contend for them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
