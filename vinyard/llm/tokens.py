@@ -14,7 +14,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from struct import pack
 
 import numpy as np
 
@@ -23,6 +22,9 @@ CACHED_WORDS = 800_000
 #: Longer words are encoded each time, so that odd texts cannot fill the cache.
 CACHED_WORD_CHARS = 48
 
+#: How byte-level vocabularies write a space.
+SPACE_LETTER = "\u0120"
+
 _SPACE_INSIDE_RUN = re.compile(r"\s (?:\s|$)")
 _ENCODERS: dict[str, "TokenEncoder"] = {}
 
@@ -39,14 +41,6 @@ def encoder(path: str) -> "TokenEncoder":
     return _ENCODERS[path]
 
 
-def _byte_letters() -> dict[int, str]:
-    """The printable character by which byte-level vocabularies write each byte:
-    itself where it is printable, else the next free one from code point 256."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in printable]
-    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(rest)}
-
-
 class TokenEncoder:
     """Encodes batches of texts as the tokenizer itself does without special tokens."""
 
@@ -56,9 +50,6 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._model = self._tokenizer.model
-        self._letters = _byte_letters()
-        self._space = self._letters[32]
         self._known: dict[str, bytes] = {}
         with open(path, encoding="utf-8") as file:
             config = json.load(file)
@@ -67,37 +58,38 @@ class TokenEncoder:
         self._by_word = (
             cut.get("type") == "ByteLevel" and not cut.get("add_prefix_space") and cut.get("use_regex", True)
             and config.get("normalizer") is None and config.get("post_processor") is None
+            and not any(" " in token for token in self._added)
         )
+        vocabulary = self._tokenizer.get_vocab()
+        self._leads = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self._leads[[i for token, i in vocabulary.items() if token.startswith(SPACE_LETTER)]] = True
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
-    def _letters_only(self, word: str) -> bytes:
-        """Ids of a space-led run of letters: one piece, merged by the model itself."""
-        if word.isascii():
-            piece = self._space + word
-        else:
-            piece = self._space + word.encode().decode("latin-1").translate(self._letters)
-        ids = [t.id for t in self._model.tokenize(piece)]
-        return pack(f"<{len(ids)}I", *ids)
-
-    def _learn(self, words: set[str], fresh: dict[str, bytes]) -> None:
-        """Put the ids of new words into ``fresh``."""
-        mixed = []
-        for word in words:
-            if word.isalpha():
-                if word not in fresh:
-                    fresh[word] = self._letters_only(word)
-            elif word[-1:] in (".", ",") and word[:-1].isalpha():
-                stem = word[:-1]
-                ids = self._known.get(stem) or fresh.get(stem)
-                if ids is None:
-                    ids = fresh[stem] = self._letters_only(stem)
-                fresh[word] = ids + self._stops[word[-1]]
-            else:
-                mixed.append(word)
-        fresh.update(zip(mixed, self._whole([" " + w for w in mixed])))
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of space-led words without white space at their ends, merged as one
+        text: only the first id of such a word begins with a space."""
+        if not words:
+            return []
+        raw = self._whole([" " + " ".join(words)])[0]
+        cuts = (np.flatnonzero(self._leads[np.frombuffer(raw, dtype="<u4")]) * 4).tolist()
+        return [raw[i:j] for i, j in zip(cuts, [*cuts[1:], len(raw)])]
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of new words. A run of letters before a full stop or comma is a
+        piece of its own, so its ids are looked up where they are known."""
+        stopped = [w for w in words if w[-1:] in (".", ",") and w[:-1].isalpha()]
+        plain = words.difference(stopped)
+        plain.update(w for w in {w[:-1] for w in stopped} if w not in self._known)
+        odd = [w for w in plain if not w or w[0].isspace() or w[-1].isspace()]
+        plain = list(plain.difference(odd))
+        fresh = dict(zip(plain, self._words(plain)))
+        fresh.update(zip(odd, self._whole([" " + w for w in odd])))
+        for w in stopped:
+            fresh[w] = (fresh.get(w[:-1]) or self._known[w[:-1]]) + self._stops[w[-1]]
+        return fresh
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text as little-endian unsigned 32-bit integers; null is empty."""
@@ -122,8 +114,7 @@ class TokenEncoder:
             split.append(words)
             missing.update(words)
         missing = {w for w in missing if w not in known}
-        fresh: dict[str, bytes] = {}
-        self._learn(missing, fresh)
+        fresh = self._learn(missing)
         known.update((w, ids) for w, ids in fresh.items() if len(w) <= CACHED_WORD_CHARS)
         long = {w: ids for w, ids in fresh.items() if len(w) > CACHED_WORD_CHARS}
         out = []
