@@ -88,7 +88,9 @@ def decode(words: np.ndarray, escapes: np.ndarray) -> np.ndarray:
         if k == 0:
             out[first] = escapes[(words[rows] & np.uint64((1 << 60) - 1)).astype(np.int64)]
             continue
-        mask = np.uint64((1 << int(WIDTHS[k])) - 1)
+        packed, width = words[rows], np.uint64(WIDTHS[k])
+        mask = (np.uint64(1) << width) - np.uint64(1)
         for j in range(VALUES[k]):
-            out[first + j] = (words[rows] >> np.uint64(j * WIDTHS[k])) & mask
+            out[first + j] = packed & mask
+            packed >>= width
     return out

@@ -35,6 +35,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start, enc = TaskContext.get().partitionId(), 0, encoder(tokenizer)
+        end = np.array([end_id], dtype="<u4")
         for batch in batches:
             doc_ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
             size, first = 0, 0
@@ -42,14 +43,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                 size += len(text or "")
                 if size < ROW_CHARS and k < len(texts):
                     continue
-                ids = [np.append(x, np.uint32(end_id)) for x in enc.encode(texts[first:k])]
-                words, blocks, escapes = simple8b.encode(np.concatenate(ids))
+                ids = enc.encode(texts[first:k])
+                counts = [len(x) + 1 for x in ids]
+                words, blocks, escapes = simple8b.encode(np.concatenate([x for each in ids for x in (each, end)]))
                 yield pa.RecordBatch.from_pylist([{
-                    "part": part, "start": start, "doc_ids": doc_ids[first:k], "counts": [len(x) for x in ids],
+                    "part": part, "start": start, "doc_ids": doc_ids[first:k], "counts": counts,
                     "words": words.astype("<u8").tobytes(), "block_words": blocks.astype("<u4").tobytes(),
                     "escapes": escapes.astype("<u8").tobytes(),
                 }], schema=schema)
-                start += sum(map(len, ids))
+                start += sum(counts)
                 size, first = 0, k
 
     schema = pa.schema([
