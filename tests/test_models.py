@@ -142,3 +142,35 @@ def test_grid_search_scores_every_setting(spark, sales):
     rmse = {r[:4]: r[4] for r in results}
     assert all(v is not None and v > 0 and math.isfinite(v) for v in rmse.values())
     assert rmse[(0.3, 10, 2, 0.0)] < rmse[(0.3, 5, 2, 0.0)]
+
+
+def test_quantiles_grow_together(spark, sales):
+    # A fit of three quantiles takes no more jobs than a fit of one.
+    prep = M.fit_feature_prep(sales, ["miles", "age"], ["brand"])
+    data = M.spread_rows(prep.transform(M.categorical_text(sales, ["brand"])).select("_x", "price"))
+    data.count()
+    sc, jobs, models = spark.sparkContext, {}, {}
+    for alphas in ((0.5,), (0.3, 0.5, 0.7)):
+        sc.setJobGroup(f"quantiles-{len(alphas)}", "")
+        models[len(alphas)] = M.fit_quantile_boosts(data, "price", alphas, rounds=3, depth=2)
+        jobs[len(alphas)] = len(sc.statusTracker().getJobIdsForGroup(f"quantiles-{len(alphas)}"))
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[3] <= jobs[1]
+    assert models[3][1] == models[1][0]
+
+
+def test_rows_of_one_file_are_fitted_by_every_core(spark, sales):
+    spread = M.spread_rows(sales.coalesce(1))
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 2 * min(sizes)
+    spread.unpersist()
+
+
+def test_quantile_trees_take_missing_numbers_and_categories(spark):
+    # Made-up sales: the price depends on the brand, and on whether the mileage is known.
+    rows = [(None if i % 2 else float(i), "ac"[i % 4 // 2], 1000.0 * (i % 2) + 300.0 * (i % 4 // 2) + i / 1000) for i in range(400)]
+    df = spark.createDataFrame(rows, "miles double, brand string, price double")
+    prep = M.fit_feature_prep(df, ["miles"], ["brand"])
+    data = prep.transform(M.categorical_text(df, ["brand"])).select("_x", "price")
+    model = M.fit_quantile_boost(data, "price", 0.5, rounds=12, depth=2, learning_rate=1.0)
+    assert model.predict(data, "q").where("abs(q - price) > 1").count() == 0

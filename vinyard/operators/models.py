@@ -17,17 +17,30 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressor, LinearRegression,
-)
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinyard import presets as P
 from vinyard.operators.boxcox import box_cox, inverse_box_cox
+from vinyard.operators.quantile_boosting import boost_quantiles
 from vinyard.sources.tables import read_json, write_json
 
 
+#: Most rows of one task where a fit passes over them again and again.
+FIT_ROWS = 250_000
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Deal the rows out evenly, over every core at least, and keep them.
+
+    Boosting passes over its rows several times a tree. The sales of a split may
+    lie in one file, which one core would read while the others wait. The caller
+    drops the rows with ``unpersist``."""
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // FIT_ROWS))
+    return df.repartition(tasks).persist()
+
+
 # -- linear baseline -----------------------------------------------------------
 
 @dataclass
@@ -149,7 +162,7 @@ def fit_boosted(
     data = train.withColumn("_is_val", F.lit(False))
     if validate is not None:
         data = data.unionByName(validate.withColumn("_is_val", F.lit(True)))
-    data = prep.transform(categorical_text(data, categorical))
+    data = spread_rows(prep.transform(categorical_text(data, categorical)).select("_x", target, "_is_val"))
     bins = bins or max(32, max_categories(train, categorical))
     params = dict(
         featuresCol="_x", labelCol=target, predictionCol="_pred", maxIter=max_iter, maxDepth=depth,
@@ -159,6 +172,7 @@ def fit_boosted(
         # Stop only when a round no longer improves, not when it improves slowly.
         params.update(validationIndicatorCol="_is_val", validationTol=0.0)
     gbt = GBTRegressor(**params).fit(data)
+    data.unpersist()
     return BoostedPriceModel(PipelineModel([*prep.stages, gbt]), list(numeric), list(categorical))
 
 
@@ -199,29 +213,6 @@ class QuantileBoostModel:
         return cls(**read_json(_session(), path))
 
 
-def tree_nodes(tree: DecisionTreeRegressionModel, leaf_values: dict[float, float]) -> list:
-    """The nodes of a fitted tree, with new values for its leaves (numbered from the left)."""
-    nodes, leaves = [], itertools.count()
-
-    def add(node) -> int:
-        at = len(nodes)
-        nodes.append(None)
-        if node.getClass().getSimpleName() == "LeafNode":
-            nodes[at] = leaf_values.get(float(next(leaves)), 0.0)
-            return at
-        split = node.split()
-        if split.getClass().getSimpleName() == "ContinuousSplit":
-            rule = float(split.threshold())
-        else:
-            rule = [int(c) for c in split.leftCategories()]
-        left = add(node.leftChild())
-        nodes[at] = [int(split.featureIndex()), rule, left, add(node.rightChild())]
-        return at
-
-    add(tree._java_obj.rootNode())
-    return nodes
-
-
 def _tree_values(nodes: list, x: np.ndarray) -> np.ndarray:
     """The leaf value that each row of ``x`` reaches."""
     out = np.empty(len(x))
@@ -254,40 +245,26 @@ def predict_quantiles(df: DataFrame, models: dict[str, QuantileBoostModel]) -> D
     return df.withColumn("_q", score(vector_to_array("_x"))).select("*", *[F.col(f"_q.{n}").alias(n) for n in names]).drop("_q")
 
 
-def fit_quantile_boost(
-    data: DataFrame, target: str, alpha: float, rounds: int = 50, depth: int = 4,
-    learning_rate: float = 0.1, seed: int = P.SPLIT_SEED, checkpoint_every: int = 10, bins: int = 32,
-) -> QuantileBoostModel:
-    """Boost ``rounds`` trees on a prepared frame holding ``_x`` and the target.
+def fit_quantile_boosts(
+    data: DataFrame, target: str, alphas: Sequence[float], rounds: int = 50, depth: int = 4,
+    learning_rate: float = 0.1, checkpoint_every: int = 10, bins: int = 32,
+) -> list[QuantileBoostModel]:
+    """Boost ``rounds`` trees for each quantile on a prepared frame holding ``_x``
+    and the target.
 
-    The starting value and the leaf quantiles come from mergeable sketches,
-    so neither the whole target nor a leaf holding most rows is gathered in
-    one task. The working frame is checkpointed every
-    ``checkpoint_every`` rounds to keep the lineage short.
+    The trees of all quantiles grow together, level by level, so the number of
+    Spark jobs doesn't depend on how many there are. The starting values and leaf
+    quantiles come from mergeable sketches, so neither the whole target nor a
+    leaf holding most rows is gathered in one task. The predictions so far are
+    kept with the rows and checkpointed every ``checkpoint_every`` rounds.
     """
-    work = data.select("_x", F.col(target).cast("double").alias("_y"))
-    base_row = work.agg(F.percentile_approx("_y", alpha, 10000).alias("q")).first()
-    base = float(base_row["q"]) if base_row and base_row["q"] is not None else 0.0
-    work = work.withColumn("_f", F.lit(base))
-    trees = []
-    for m in range(rounds):
-        work = work.withColumn("_g", F.lit(alpha) - (F.col("_y") < F.col("_f")).cast("double"))
-        tree = DecisionTreeRegressor(featuresCol="_x", labelCol="_g", maxDepth=depth, seed=seed + m,
-                                     maxBins=bins, leafCol="_leaf", predictionCol="_tp").fit(work)
-        leafed = tree.transform(work)
-        gammas = {
-            r["_leaf"]: float(r["q"]) for r in leafed.groupBy("_leaf").agg(
-                F.percentile_approx(F.col("_y") - F.col("_f"), alpha, 1000).alias("q")
-            ).collect() if r["q"] is not None
-        }
-        lookup = F.create_map(*[x for k, v in gammas.items() for x in (F.lit(float(k)), F.lit(v))])
-        work = leafed.withColumn(
-            "_f", F.col("_f") + F.lit(learning_rate) * F.coalesce(F.try_element_at(lookup, F.col("_leaf")), F.lit(0.0))
-        ).drop("_leaf", "_tp", "_g")
-        trees.append(tree_nodes(tree, gammas))
-        if checkpoint_every and (m + 1) % checkpoint_every == 0:
-            work = work.checkpoint()
-    return QuantileBoostModel(alpha, base, learning_rate, trees)
+    fitted = boost_quantiles(data, target, alphas, rounds, depth, learning_rate, bins, checkpoint_every)
+    return [QuantileBoostModel(alpha, base, learning_rate, trees) for alpha, (base, trees) in zip(alphas, fitted)]
+
+
+def fit_quantile_boost(data: DataFrame, target: str, alpha: float, **settings) -> QuantileBoostModel:
+    """The model of one quantile, with the settings of ``fit_quantile_boosts``."""
+    return fit_quantile_boosts(data, target, [alpha], **settings)[0]
 
 
 # -- grid search ---------------------------------------------------------------

@@ -143,29 +143,25 @@ class PriceModels:
             s, train = self.settings, self.frames()["train"]
             prep = M.fit_feature_prep(train, P.BOOSTED_NUMERIC, P.BOOSTED_CATEGORICAL)
             prep.write().overwrite().save(self.path("quantile_features"))
-            data = prep.transform(M.categorical_text(train, P.BOOSTED_CATEGORICAL)).select("_x", P.TARGET).cache()
+            data = M.spread_rows(prep.transform(M.categorical_text(train, P.BOOSTED_CATEGORICAL)).select("_x", P.TARGET))
             bins = max(32, M.max_categories(train, P.BOOSTED_CATEGORICAL))
 
-            def fit(item: tuple[float, str]) -> tuple[str, M.QuantileBoostModel]:
-                alpha, name = item
-                model = M.fit_quantile_boost(data, P.TARGET, alpha, s.quantile_rounds, s.quantile_depth,
-                                             s.quantile_learning_rate, bins=bins)
+            models = M.fit_quantile_boosts(data, P.TARGET, list(QUANTILE_COLUMNS), s.quantile_rounds, s.quantile_depth,
+                                           s.quantile_learning_rate, bins=bins)
+            fitted = dict(zip(QUANTILE_COLUMNS.values(), models))
+            for name, model in fitted.items():
                 model.save(self.path(name))
-                return name, model
-
-            # The five fits are independent; submitting them together lets
-            # their many small jobs share the executors.
-            with ThreadPoolExecutor(max_workers=len(QUANTILE_COLUMNS)) as pool:
-                fitted = dict(pool.map(fit, QUANTILE_COLUMNS.items()))
             data.unpersist()
             self._cache["quantiles"] = (prep, fitted)
         return self._cache["quantiles"]
 
     def train_all(self) -> None:
-        """Fit and save every model that scoring needs."""
-        self.linear()
-        self.boosted()
-        self.quantile_models()
+        """Fit and save every model that scoring needs. The fits are independent;
+        submitted together, their many small jobs share the executors."""
+        self.frames()
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            for fitted in [pool.submit(fit) for fit in (self.linear, self.boosted, self.quantile_models)]:
+                fitted.result()
 
     # -- scoring --------------------------------------------------------------
     def predict(self, rows: DataFrame) -> DataFrame:
