@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from vinyard.llm.jaccard_join import compared_chunks, linked_documents
+from vinyard.llm.jaccard_join import compared_chunks, first_parts, linked_documents
 from vinyard.sources.tables import StageStore
 
 
@@ -71,6 +72,30 @@ def test_no_task_holds_a_large_family(spark):
     assert all(tasks[a] & tasks[b] for a in tasks for b in tasks if a <= b and 100 * a >= 90 * b)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90, 97])
+def test_sets_that_link_share_a_part(percent):
+    chance = np.random.default_rng(percent)
+    linked = 0
+    for _ in range(1500):
+        a = np.unique(chance.integers(0, 2**64 - 1, chance.integers(2, 300), dtype=np.uint64))
+        changed = chance.integers(0, len(a) * (100 - percent) // 100 + 1)
+        new = chance.integers(0, 2**64 - 1, chance.integers(0, changed + 1), dtype=np.uint64)
+        b = np.unique(np.concatenate([chance.permutation(a)[changed:], new]))
+        if 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)):
+            linked += 1
+            assert len(np.intersect1d(first_parts(a, percent), first_parts(b, percent)))
+    assert linked > 500
+
+
+def test_texts_with_a_few_common_phrases_form_no_family(spark):
+    chance = random.Random(4)
+    texts = [" ".join(f"w{chance.randint(0, 40)}" for _ in range(120)) for _ in range(1000)]
+    store = StageStore(spark)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert linked_documents(docs, store).filter("doc_id != component_id").count() == 0
+    assert spark.read.parquet(store.path("placed")).count() < 20
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert linked_documents(docs, StageStore(spark)).count() == 0

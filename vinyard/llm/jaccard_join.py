@@ -1,9 +1,12 @@
 """Exact Jaccard join of documents on sets of word shingles.
 
-Two sets that link agree in so many shingles that they must share one of their
-first few, in any order common to all sets. The index lists hold these first
-shingles, rarest first, so most sets meet no other. Sets in one list, directly
-or through others, form a family, and no link leaves a family.
+Two sets that link differ in few shingles. Dealt by hash into somewhat more
+parts than that, they hold some parts in common, down to the last shingle, and
+must share one of their first few parts in any order common to all sets. The
+index lists hold these first parts, fullest first. Unlike single shingles, whole
+parts are seldom equal by chance, also among very many documents, so most sets
+meet no other. Sets in one list, directly or through others, form a family, and
+no link leaves a family.
 
 Inside a family the sets are indexed by shingle, in order of size, and a set's
 list entries outside the sizes it can link with are skipped. The overlaps of
@@ -18,6 +21,7 @@ in a task of their own, and the links of all tasks are then followed together.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +32,8 @@ from vinyard.llm.components import connected_components
 from vinyard.llm.corpus import corpus_table, keep, mix, shingle_hashes, word_hashes
 from vinyard.sources.tables import StageStore
 
-#: Shingles whose frequency is counted, as a multiple of those that a set has
-#: to show. They are chosen by hash and come first in the common order.
-COUNTED = 1.5
+#: Parts of a set, as a multiple of those that it has to show.
+PARTS = 1.5
 #: Shingles in one chunk of a family; a task holds two chunks at a time.
 CHUNK_SHINGLES = 1_000_000
 
@@ -42,13 +45,36 @@ def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
     return [np.unique(shingle_hashes(words[a:b], min(size, b - a))) if b > a else words[:0] for a, b in zip(firsts, firsts[1:])]
 
 
-def first_shingles(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """The set's counted shingles, the others that are surely among its first
-    ones, and how many are first: sets that link share one of those."""
-    n = len(shingles)
-    first = n + (-percent * n) // 100 + 1
-    counted = mix(shingles) < np.uint64(int(min(1.0, COUNTED * (1 - percent / 100)) * (2**64 - 1)))
-    return shingles[counted], shingles[~counted][:max(0, first - int(counted.sum()))], first
+@cache
+def size_band(n: int, percent: int) -> tuple[int, int]:
+    """The smallest and largest set size of the band that holds size ``n``. Sets
+    whose sizes can link lie in the same band or in neighbouring ones."""
+    low, high = 1, 1
+    while high < n:
+        low = high + 1
+        high = max(low, low * 100 * 100 // (percent * percent))
+    return low, high
+
+
+def first_parts(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the parts that a set shows: sets that link share one of them.
+
+    How many parts there are depends on the band of the larger set, so a set is
+    also dealt out for the next band if it can link with a set in there."""
+    n, found = len(shingles), []
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
+    low, high = size_band(n, percent)
+    while low <= n * 100 // percent:
+        shown = (100 - percent) * high // percent + 1  # one more than linked sets differ in
+        parts = int(PARTS * shown)
+        # Shingles are hashes in ascending order, so each part is a run of them.
+        part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        held = np.bincount(part.astype(np.int64), minlength=parts)
+        ends = np.cumsum(held)
+        keys = mix(mix(sums[ends] - sums[ends - held]) + np.uint64(high << 32) + np.arange(parts, dtype=np.uint64))
+        found.append(keys[np.lexsort((keys, -held))[:shown]])
+        low, high = size_band(high + 1, percent)
+    return np.concatenate(found)
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -151,27 +177,16 @@ def linked_documents(docs: DataFrame, store: StageStore, percent: int = 90, size
                 rows = batch.slice(start, 500)
                 sets = shingle_sets(rows["text"].to_pylist(), size)
                 ids = [int(mix(mix(s).sum(keepdims=True) + np.uint64(len(s)))[0] >> np.uint64(1)) if len(s) else None for s in sets]
-                counted, others, first = zip(*(first_shingles(s, percent) for s in sets))
+                parts = [first_parts(s, percent).view(np.int64) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays([
-                    rows["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()), pa.array(first, pa.int32()),
-                    pa.array([s.view(np.int64) for s in counted], pa.list_(pa.int64())),
-                    pa.array([s.view(np.int64) for s in others], pa.list_(pa.int64())),
-                ], names=["doc_id", "n_shingles", "set_id", "first", "counted", "others"])
-
-    sets = keep(store, "sets", docs.mapInArrow(
-        index, "doc_id long, n_shingles long, set_id long, first int, counted array<long>, others array<long>"))
-    distinct = sets.filter("set_id is not null").dropDuplicates(["set_id"])
-    counted = distinct.select("set_id", F.explode("counted").alias("shingle"))
-    common = counted.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
-    # Shingles of one set alone come first in the order and lead to no other set.
-    rank = Window.partitionBy("set_id").orderBy("n", "shingle")
-    shown = counted.join(common, "shingle").withColumns({
-        "rank": F.row_number().over(rank), "shared": F.count("*").over(Window.partitionBy("set_id"))})
-    need = sets.filter("set_id is not null").select("set_id", "first", F.size("counted").alias("size")).distinct()
-    listed = shown.join(need, "set_id").filter(F.col("rank") + F.col("size") - F.col("shared") <= F.col("first")).select("set_id", "shingle")
-    listed = keep(store, "listed", listed.union(distinct.select("set_id", F.explode("others"))))
-    lists = listed.groupBy("shingle").agg(F.min("set_id").alias("b"), F.max("set_id").alias("last")).filter("b < last")
-    meet = listed.join(lists, "shingle").select(F.col("set_id").alias("a"), "b")
+                    rows["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()),
+                    pa.array(parts, pa.list_(pa.int64())),
+                ], names=["doc_id", "n_shingles", "set_id", "parts"])
+
+    sets = keep(store, "sets", docs.mapInArrow(index, "doc_id long, n_shingles long, set_id long, parts array<long>"))
+    listed = sets.filter("set_id is not null").dropDuplicates(["set_id"]).select("set_id", F.explode("parts").alias("part"))
+    lists = listed.groupBy("part").agg(F.min("set_id").alias("b"), F.max("set_id").alias("last")).filter("b < last")
+    meet = listed.join(lists, "part").select(F.col("set_id").alias("a"), "b")
     families = connected_components(meet, store, "families").select(F.col("node").alias("set_id"), F.col("root").alias("family"))
     # One document stands for all with the same set.
     chosen = sets.filter("set_id is not null").groupBy("set_id").agg(
