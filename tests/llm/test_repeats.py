@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from vinyard.llm.repeats import find_repeats, remove_repeats
+from vinyard.llm.repeats import cut_repeats, find_repeats, join_apart, remove_repeats
 from vinyard.sources.tables import StageStore
 
 
@@ -67,3 +67,16 @@ def test_passages_of_many_short_words_go_too(spark):
     found = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string"), StageStore(spark), 256, 51)
     assert {r["doc_id"]: bytes(r["kept"]).decode() for r in found.collect()} == {
         1: "One  end", 2: "Two é ", 3: docs[2][1], 4: docs[3][1], 5: "", 6: ""}
+
+
+def test_words_run_together_only_where_they_did_before():
+    assert join_apart(["one", "two"], [" gone "]) == "one two"
+    assert join_apart(["one ", "two"], ["gone "]) == "one two"
+    assert join_apart(["一二", "三"], ["四五"]) == "一二三"
+    assert join_apart(["", "", "end"], [" a ", "b"]) == "end"
+    assert join_apart(["one", "", "two"], [" a", "b"]) == "one two"
+
+
+def test_cut_stretches_and_pieces_make_up_the_text():
+    assert cut_repeats(b"abcdefghij", [6, 7, 1, 2, 2, 3], 3) == ([b"a", b"f", b"j"], [b"bcde", b"ghi"])
+    assert cut_repeats(b"abc", None, 3) == ([b"abc"], [])
