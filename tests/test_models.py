@@ -166,6 +166,14 @@ def test_rows_of_one_file_are_fitted_by_every_core(spark, sales):
     spread.unpersist()
 
 
+def test_boosted_trees_of_one_file_grow_on_every_core(spark, sales, monkeypatch):
+    seen = []
+    fit = M.GBTRegressor.fit
+    monkeypatch.setattr(M.GBTRegressor, "fit", lambda self, data: seen.append(data) or fit(self, data))
+    M.fit_boosted(sales.coalesce(1), ["miles", "age"], ["brand"], "price", sales.limit(50), 2, 2, 0.2)
+    assert seen[0].rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism > 1
+
+
 def test_quantile_trees_take_missing_numbers_and_categories(spark):
     # Made-up sales: the price depends on the brand, and on whether the mileage is known.
     rows = [(None if i % 2 else float(i), "ac"[i % 4 // 2], 1000.0 * (i % 2) + 300.0 * (i % 4 // 2) + i / 1000) for i in range(400)]

@@ -162,7 +162,7 @@ def fit_boosted(
     data = train.withColumn("_is_val", F.lit(False))
     if validate is not None:
         data = data.unionByName(validate.withColumn("_is_val", F.lit(True)))
-    data = prep.transform(categorical_text(data, categorical))
+    data = spread_rows(prep.transform(categorical_text(data, categorical)).select("_x", target, "_is_val"))
     bins = bins or max(32, max_categories(train, categorical))
     params = dict(
         featuresCol="_x", labelCol=target, predictionCol="_pred", maxIter=max_iter, maxDepth=depth,
@@ -172,6 +172,7 @@ def fit_boosted(
         # Stop only when a round no longer improves, not when it improves slowly.
         params.update(validationIndicatorCol="_is_val", validationTol=0.0)
     gbt = GBTRegressor(**params).fit(data)
+    data.unpersist()
     return BoostedPriceModel(PipelineModel([*prep.stages, gbt]), list(numeric), list(categorical))
 
 
