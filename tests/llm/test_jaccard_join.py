@@ -99,3 +99,10 @@ def test_texts_with_a_few_common_phrases_form_no_family(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert linked_documents(docs, StageStore(spark)).count() == 0
+
+
+@pytest.mark.parametrize("percent, share", [(80, 0.45), (90, 0.18)])
+def test_index_is_small_beside_the_sets(percent, share):
+    chance = np.random.default_rng(percent)
+    sets = [np.unique(chance.integers(0, 2**64 - 1, n, dtype=np.uint64)) for n in range(100, 1500, 7)]
+    assert sum(len(first_parts(s, percent)) for s in sets) < share * sum(map(len, sets))

@@ -60,13 +60,15 @@ def first_parts(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the parts that a set shows: sets that link share one of them.
 
     How many parts there are depends on the band of the larger set, so a set is
-    also dealt out for the next band if it can link with a set in there."""
+    also dealt out for the next band if it can link with a set in there. How many
+    are shown depends on the largest set of the band that it can link with."""
     n, found = len(shingles), []
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
     low, high = size_band(n, percent)
     while low <= n * 100 // percent:
-        shown = (100 - percent) * high // percent + 1  # one more than linked sets differ in
-        parts = int(PARTS * shown)
+        # One more than the shingles in which linked sets differ.
+        shown = (n + min(high, n * 100 // percent)) * (100 - percent) // (100 + percent) + 1
+        parts = int(PARTS * (2 * high * (100 - percent) // (100 + percent) + 1))
         # Shingles are hashes in ascending order, so each part is a run of them.
         part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         held = np.bincount(part.astype(np.int64), minlength=parts)
@@ -172,27 +174,32 @@ def linked_documents(docs: DataFrame, store: StageStore, percent: int = 90, size
     docs = docs.select(F.col("doc_id").cast("long"), "text")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed: set[int | None] = {None}  # a task lists equal sets once
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
                 sets = shingle_sets(rows["text"].to_pylist(), size)
                 ids = [int(mix(mix(s).sum(keepdims=True) + np.uint64(len(s)))[0] >> np.uint64(1)) if len(s) else None for s in sets]
-                parts = [first_parts(s, percent).view(np.int64) if len(s) else None for s in sets]
+                parts = []
+                for own, found in zip(ids, sets):
+                    parts.append(None if own in listed else first_parts(found, percent).view(np.int64))
+                    listed.add(own)
                 yield pa.RecordBatch.from_arrays([
                     rows["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()),
                     pa.array(parts, pa.list_(pa.int64())),
                 ], names=["doc_id", "n_shingles", "set_id", "parts"])
 
     sets = keep(store, "sets", docs.mapInArrow(index, "doc_id long, n_shingles long, set_id long, parts array<long>"))
-    listed = sets.filter("set_id is not null").dropDuplicates(["set_id"]).select("set_id", F.explode("parts").alias("part"))
-    lists = listed.groupBy("part").agg(F.min("set_id").alias("b"), F.max("set_id").alias("last")).filter("b < last")
-    meet = listed.join(lists, "part").select(F.col("set_id").alias("a"), "b")
+    # Entries are many, so they are dealt out once, and each list ties its sets to the smallest.
+    listed = sets.select(F.col("set_id").alias("a"), F.explode("parts").alias("part"))
+    meet = listed.withColumn("b", F.min("a").over(Window.partitionBy("part"))).filter("a != b").select("a", "b")
     families = connected_components(meet, store, "families").select(F.col("node").alias("set_id"), F.col("root").alias("family"))
     # One document stands for all with the same set.
-    chosen = sets.filter("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")).join(families, "set_id")
-    chosen = compared_chunks(chosen, store, percent, chunk_shingles)
-    texts = docs.dropDuplicates(["doc_id"]).join(chosen, "doc_id").select("family", F.inline("tasks"), "set_id", "text")
+    members = keep(store, "members", sets.filter("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")).join(families, "set_id"))
+    chosen = compared_chunks(members, store, percent, chunk_shingles)
+    compared = docs.join(members.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = compared.join(chosen, "doc_id").select("family", F.inline("tasks"), "set_id", "text")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, ids, held = None, [], []
