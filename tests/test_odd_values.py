@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import time
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vinyard.functions import columns as C
 from vinyard.operators import aggregates as A
@@ -32,6 +34,28 @@ def test_feature_json_edges(spark):
     assert {r["t"] for r in rows if r["ok"]} == {"\n\t" + item + "\n", "[]"}
 
 
+def test_feature_json_is_checked_as_fast_as_it_is_parsed(spark):
+    item = '{"type": "Standard", "description": "Sunroof"}'
+    texts = spark.range(0, 40_000, 1, 4).select(F.concat(
+        F.lit("["), F.repeat(F.lit(f"{item},\n"), 10), F.lit('{"type": "'), F.col("id"), F.lit('"}]')).alias("t")).persist()
+    assert texts.where(C.json_object_list_ok("t")).count() == 40_000
+
+    def seconds(column) -> float:
+        start = time.perf_counter()
+        texts.select(column).write.format("noop").mode("overwrite").save()
+        return time.perf_counter() - start
+
+    parsed, checked = (min(seconds(c) for _ in range(3)) for c in (F.from_json("t", T.ArrayType(C.HVF_ITEM)), F.col("t").rlike(C.JSON_LIST_TEXT)))
+    texts.unpersist()
+    assert checked < parsed
+
+
+def test_merged_lists(spark):
+    cases = {("b|a", "a|c"): ["a", "b", "c"], ("", "b"): ["b"], ("b|", None): ["", "b"], ("", None): None, (None, None): None, ("", ""): None}
+    rows = spark.createDataFrame(list(cases), "a string, b string").select("a", "b", C.merge_delimited("a", "b").alias("m")).collect()
+    assert {(r["a"], r["b"]): r["m"] for r in rows} == cases
+
+
 def test_empty_state_survives_the_partitioned_table(spark):
     rows = spark.createDataFrame([("A", "", 2020), ("B", None, 2020), ("C", "TX", 2021)], "vin string, state string, status_date_year int")
     stored = StageStore(spark).save("t", rows.withColumn(L.STATE_TEXT, F.col("state")), ["state", "status_date_year"])
